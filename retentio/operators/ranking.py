@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 64
 
+# Largest number of distinct values per group for which the built-in exact percentile
+# aggregate is used; its buffer is a value -> count map of that size.
+MAX_MAP_DISTINCT = 1_000_000
+
 
 def _with_range(df: DataFrame, groups: list[str], order_col: str, n_ranges: int, bucket: Column | None) -> DataFrame:
     if bucket is not None:
@@ -107,12 +111,27 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group.
 
-    The p-th quantile sits at position p x (n - 1) of the sorted non-null values.  Values
-    are first reduced to (group, value, count), running counts place every distinct
+    The p-th quantile sits at position p x (n - 1) of the sorted non-null values.  For
+    groups with very many distinct values, values are first reduced to (group, value, count), running counts place every distinct
     value, and each requested position is read off the value covering it.  Nothing is
     held per group in one task.  Returns (groups..., q, value).
     """
     groups = list(groups)
+    present = long_df.where(F.col(value_col).isNotNull())
+    grouped = present.groupBy(*groups) if groups else present.groupBy()
+    widest = grouped.agg(F.approx_count_distinct(value_col).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= MAX_MAP_DISTINCT:
+        arr = grouped.agg(F.percentile(F.col(value_col).cast("double"), [float(p) for p in probs]).alias("_qs"))
+        return arr.select(
+            *groups, F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("q"), F.col("_qs").alias("value"))).alias("_z")
+        ).select(*groups, F.col("_z.q").alias("q"), F.col("_z.value").alias("value"))
+    return ranged_quantiles(present, groups, value_col, probs, n_ranges)
+
+
+def ranged_quantiles(
+    long_df: DataFrame, groups: list[str], value_col: str, probs: Sequence[float], n_ranges: int = DEFAULT_RANGES
+) -> DataFrame:
+    """Exact quantiles through value ranges and running counts (no per-group buffer)."""
     counts = long_df.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(F.count("*").alias("_c"))
     cum = running_sum(counts, groups, [value_col], {"_through": "_c"}, n_ranges=n_ranges)
     cum = cum.withColumn("_before", F.col("_through") - F.col("_c"))
@@ -126,12 +145,12 @@ def exact_quantiles(
     pos = q_tab.select(*groups, "q", "_pos", F.col("_lo").alias("_at"), F.lit("lo").alias("_side")).unionByName(
         q_tab.select(*groups, "q", "_pos", F.col("_hi").alias("_at"), F.lit("hi").alias("_side"))
     )
-    # The value at 0-based position p is the one with before <= p < through.  A range
-    # join on the small per-group table of distinct values.
-    cond = [pos[g] == cum[g] for g in groups] + [cum["_before"] <= pos["_at"], pos["_at"] < cum["_through"]]
-    hit = pos.join(cum.select(*groups, value_col, "_before", "_through"), cond, "inner").select(
-        *[pos[g] for g in groups], pos["q"], pos["_pos"], pos["_side"], cum[value_col].cast("double").alias("_v")
-    )
+    # The value at 0-based position p is the one with before <= p < through.  The
+    # position table is tiny (groups x probs x 2 rows), so this range join streams the
+    # distinct-value table past it.
+    c = cum.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col(value_col).alias("_val"), "_before", "_through")
+    cond = [F.col(g) == F.col(f"_g{i}") for i, g in enumerate(groups)] + [F.col("_before") <= F.col("_at"), F.col("_at") < F.col("_through")]
+    hit = pos.join(c, cond, "inner").select(*groups, "q", "_pos", "_side", F.col("_val").cast("double").alias("_v"))
     piv = hit.groupBy(*groups, "q", "_pos").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_vhi"),

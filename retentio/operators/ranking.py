@@ -25,6 +25,15 @@ DEFAULT_RANGES = 64
 MAX_MAP_DISTINCT = 1_000_000
 
 
+# Rows one window task is expected to sort comfortably.
+ROWS_PER_RANGE = 2_000_000
+
+
+def ranges_for(n_rows: int, max_ranges: int = 4096) -> int:
+    """Number of value ranges so that each (group, range) window holds about ROWS_PER_RANGE rows."""
+    return int(min(max_ranges, max(1, -(-n_rows // ROWS_PER_RANGE))))
+
+
 def _with_range(df: DataFrame, groups: list[str], order_col: str, n_ranges: int, bucket: Column | None) -> DataFrame:
     if bucket is not None:
         return df.withColumn("_rng", bucket.cast("int"))
@@ -58,6 +67,11 @@ def running_sum(
     groups = list(groups)
     order = list(order)
     first = order[0]
+    if bucket is None and n_ranges <= 1:
+        w = (Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))).orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return df.withColumns({name: F.sum(expr if isinstance(expr, Column) else F.col(expr)).over(w) for name, expr in values.items()})
     if bucket is None and not isinstance(first, str):
         raise ValueError("give a bucket expression when the first order item is not a plain column")
     staged = df

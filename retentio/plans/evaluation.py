@@ -114,7 +114,7 @@ def score_counts(rows: DataFrame, keys: list[str], score: str = "churn_probabili
     bucket = F.least(F.greatest(F.floor(F.col("s") * SCORE_RANGES), F.lit(0)), F.lit(SCORE_RANGES - 1))
     cum = running_sum(d, keys, ["s"], {"pos_through": "pos", "neg_through": "neg"}, bucket=bucket)
     totals = d.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, keys)
+    return cum.join(totals, keys) if keys else cum.crossJoin(totals)
 
 
 def roc_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:

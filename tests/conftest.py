@@ -18,11 +18,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
+        .config("spark.ui.showConsoleProgress", "false")
     )
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        # The tests own their session, so they name their own checkpoint folder.
+        s = s.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="retentio-ckpt-"))
+    s = s.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="retentio-ckpt-"))
     s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
     yield s
     s.stop()

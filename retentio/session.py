@@ -37,3 +37,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return path.rstrip("/")
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for job state and outputs: below ``spark.checkpoint.dir`` when it is set.
+
+    A local-mode session without the setting (a notebook, a test) gets a fresh temporary
+    folder; a cluster session without it is an error, because executor-local folders do
+    not survive the loss of an executor.
+    """
+    try:
+        root = checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="retentio-")
+    return "/".join([root.rstrip("/"), *parts])

@@ -100,11 +100,16 @@ def contract_value_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean monthly charge times mean tenure per contract type and churn class."""
     cur = _current(spark, tables_dir)
     agg = cur.groupBy("Contract", "churn").agg(
-        F.count("*").alias("n"), F.avg("MonthlyCharges").alias("mean_monthly"), F.avg(F.col("tenure").cast("double")).alias("mean_tenure")
+        F.count("*").alias("n"), F.avg("MonthlyCharges").alias("mean_monthly"), F.avg(F.col("tenure").cast("double")).alias("mean_tenure"),
+        F.sum(F.round(F.col("MonthlyCharges") * 100).cast("long")).alias("_cents"), F.count("MonthlyCharges").alias("_nm"),
+        F.sum("tenure").cast("long").alias("_st"), F.count("tenure").alias("_nt"),
     )
+    # Half-up rounding of the exact product of the two means, in integer cents.
+    den = F.col("_nm") * F.col("_nt")
+    ltv = F.floor((F.col("_cents") * F.col("_st") * 2 + den) / (den * 2)).cast("double") / 100.0
     return agg.select(
         "Contract", F.col("churn").cast("int").alias("churn"), "n", "mean_monthly", "mean_tenure",
-        F.round(F.col("mean_monthly") * F.col("mean_tenure"), 2).alias("ltv_estimate"),
+        F.when(den > 0, ltv).alias("ltv_estimate"),
     )
 
 
@@ -238,8 +243,10 @@ CHURN_RATE_BY_SEGMENT_SQL = (
 
 CONTRACT_VALUE_ESTIMATE_SQL = (
     _CUR + ", g AS (SELECT Contract, CAST(churn AS INTEGER) AS churn, count(*) AS n, avg(MonthlyCharges) AS mean_monthly, "
-    "avg(CAST(tenure AS DOUBLE)) AS mean_tenure FROM cur GROUP BY Contract, churn) "
-    "SELECT *, CAST(round(CAST(CAST(mean_monthly * mean_tenure AS VARCHAR) AS DECIMAL(38,12)), 2) AS DOUBLE) AS ltv_estimate FROM g"
+    "avg(CAST(tenure AS DOUBLE)) AS mean_tenure, sum(CAST(round(MonthlyCharges * 100) AS BIGINT)) AS cents, count(MonthlyCharges) AS nm, "
+    "sum(tenure) AS st, count(tenure) AS nt FROM cur GROUP BY Contract, churn) "
+    "SELECT Contract, churn, n, mean_monthly, mean_tenure, CASE WHEN nm * nt > 0 THEN "
+    "CAST((cents * st * 2 + nm * nt) // (2 * nm * nt) AS DOUBLE) / 100.0 END AS ltv_estimate FROM g"
 )
 
 MONTHLY_CHURN_LOSS_SQL = (

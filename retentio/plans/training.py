@@ -271,14 +271,19 @@ def mlp_training(spark: SparkSession, tables_dir: str, params: dict | None = Non
     return _train_and_score(spark, tables_dir, "mlp", params, model_path)
 
 
-def out_of_fold(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED, k: int = N_FOLDS) -> DataFrame:
+def out_of_fold(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 5) -> DataFrame:
     """Score each training row with a model (and encoder) fitted on the other folds."""
+    from concurrent.futures import ThreadPoolExecutor
+
     folds = fold_table(train, seed, k).select("customerID", "fold")
     rows = train.join(folds, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for f in range(k):
+
+    def one(f: int) -> DataFrame:
         fitted = fit_model(rows.where(F.col("fold") != f), kind, params, seed)
-        parts.append(fitted.score(rows.where(F.col("fold") == f), keep=["customerID", "fold", "churn"]))
+        return fitted.score(rows.where(F.col("fold") == f), keep=["customerID", "fold", "churn"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        parts = list(pool.map(one, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -441,21 +446,38 @@ def draw_params(kind: str, n_iter: int, seed: int) -> list[dict]:
     return out
 
 
-def search(train: DataFrame, kind: str, n_iter: int = 20, seed: int = SEED, k: int = N_FOLDS) -> tuple[list[tuple], dict]:
-    """Mean and sample std of fold ROC-AUC for each drawn parameter set; returns trials and best."""
+def search(train: DataFrame, kind: str, n_iter: int = 20, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 4) -> tuple[list[tuple], dict]:
+    """Mean and sample std of fold ROC-AUC for each drawn parameter set; returns trials and best.
+
+    Each fold's training and validation rows are cached once; the (trial, fold) fits are
+    independent Spark jobs submitted from a thread pool, so they share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     folds = fold_table(train, seed, k).select("customerID", "fold")
     rows = train.join(folds, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
-    encoders = {f: fit_encoder(rows.where(F.col("fold") != f)) for f in range(k)}
+    parts = {}
+    for f in range(k):
+        fit_rows = rows.where(F.col("fold") != f).persist(StorageLevel.MEMORY_AND_DISK)
+        val_rows = rows.where(F.col("fold") == f).persist(StorageLevel.MEMORY_AND_DISK)
+        parts[f] = (fit_rows, val_rows, fit_encoder(fit_rows))
+    draws = draw_params(kind, n_iter, seed)
+
+    def one(job: tuple[int, int]) -> float:
+        t, f = job
+        fit_rows, val_rows, enc = parts[f]
+        fitted = fit_model(fit_rows, kind, draws[t], seed, encoder=enc)
+        return auc_table(fitted.score(val_rows, keep=["customerID", "churn"]), []).first()["roc_auc"]
+
+    jobs = [(t, f) for t in range(len(draws)) for f in range(k)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        aucs = dict(zip(jobs, pool.map(one, jobs)))
     trials = []
-    for t, params in enumerate(draw_params(kind, n_iter, seed), start=1):
-        aucs = []
-        for f in range(k):
-            fitted = fit_model(rows.where(F.col("fold") != f), kind, params, seed, encoder=encoders[f])
-            sc = fitted.score(rows.where(F.col("fold") == f), keep=["customerID", "churn"])
-            aucs.append(auc_table(sc, []).first()["roc_auc"])
-        mean = sum(aucs) / len(aucs)
-        std = (sum((a - mean) ** 2 for a in aucs) / (len(aucs) - 1)) ** 0.5 if len(aucs) > 1 else None
-        trials.append((t, json.dumps(params, sort_keys=True), mean, std))
+    for t, params in enumerate(draws):
+        vals = [aucs[(t, f)] for f in range(k)]
+        mean = sum(vals) / len(vals)
+        std = (sum((a - mean) ** 2 for a in vals) / (len(vals) - 1)) ** 0.5 if len(vals) > 1 else None
+        trials.append((t + 1, json.dumps(params, sort_keys=True), mean, std))
     best = max(trials, key=lambda r: (r[2], -r[0]))
     return trials, json.loads(best[1])
 

@@ -29,7 +29,7 @@ SCORE_RANGES = 64
 def scored_rows(tables: Tables, versions: list[str] | None = None) -> DataFrame:
     """(model_version, customerID, churn_probability, threshold, churn, predicted, raw fields)."""
     s = latest_scores(tables.score_log, versions)
-    cur = current_subscribers(tables.extracts).select(
+    cur = current_subscribers(tables.extracts, ["Churn", "MonthlyCharges", "tenure", "TotalCharges", "Contract", "PaymentMethod"]).select(
         "customerID", "churn", "MonthlyCharges", "tenure", F.col("total_charges").alias("TotalCharges"), "Contract", "PaymentMethod"
     )
     rows = s.join(cur, "customerID", "inner")

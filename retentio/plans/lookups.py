@@ -54,7 +54,7 @@ def customer_policy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = distinct_requests(t.score_log, LOOKUP_CHANNELS).select(
         "request_id", normalise_id("customerID").alias("customerID"), nan_to_null("churn_probability").alias("churn_probability")
     )
-    cur = current_subscribers(t.extracts).select("customerID", "MonthlyCharges", "tenure", F.lit(True).alias("_found"))
+    cur = current_subscribers(t.extracts, ["MonthlyCharges", "tenure"]).select("customerID", "MonthlyCharges", "tenure", F.lit(True).alias("_found"))
     j = req.join(cur, "customerID", "left").withColumn("risk_tier", risk_tier("churn_probability"))
     best = best_offer(j, t.policies, key="request_id")
     found = F.col("_found").isNotNull()

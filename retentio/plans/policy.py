@@ -47,7 +47,7 @@ def latest_scores(score_log: DataFrame, versions: list[str] | None = None) -> Da
 def scored_current(tables: Tables, model_version: str) -> DataFrame:
     """Current subscribers with a latest score of one version: customerID, p, m, t, tier."""
     scores = latest_scores(tables.score_log, [model_version]).select("customerID", "churn_probability")
-    cur = current_subscribers(tables.extracts).select("customerID", "MonthlyCharges", "tenure")
+    cur = current_subscribers(tables.extracts, ["MonthlyCharges", "tenure"]).select("customerID", "MonthlyCharges", "tenure")
     return cur.join(scores, "customerID", "inner").withColumn("risk_tier", risk_tier("churn_probability"))
 
 

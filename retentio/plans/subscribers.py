@@ -71,9 +71,13 @@ RAW_ATTRIBUTES = [c for c in RAW_COLUMNS if c not in ("customerID", "Churn")]
 CATEGORICAL_ATTRIBUTES = TEXT_ATTRIBUTES + ["SeniorCitizen"]
 
 
-def current_rows(extracts: DataFrame) -> DataFrame:
-    """Raw newest row per customer (all extract columns)."""
-    return latest_per_key(extracts, ["customerID"], ["extract_month", "loaded_at"])
+def current_rows(extracts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw newest row per customer (all extract columns, or only ``columns``).
+
+    Naming the needed columns keeps the Parquet scan narrow: the newest-row aggregate
+    carries its columns inside one struct, which the optimizer cannot prune afterwards.
+    """
+    return latest_per_key(extracts, ["customerID"], ["extract_month", "loaded_at"], columns)
 
 
 def prepare(current: DataFrame) -> DataFrame:
@@ -82,14 +86,18 @@ def prepare(current: DataFrame) -> DataFrame:
     The raw ``Churn`` text is replaced by the ``churn`` label (column names are
     case-insensitive, so the two cannot live side by side).
     """
-    label = churn_flag("Churn")
-    cleaned = current.withColumns({**{c: clean_text(c) for c in TEXT_ATTRIBUTES}, "total_charges": plain_decimal("TotalCharges")})
-    return cleaned.withColumn("_label", label).drop("Churn").withColumnRenamed("_label", "churn")
-
-
-def current_subscribers(extracts: DataFrame) -> DataFrame:
-    """Cleaned current subscriber table (see module docstring)."""
-    return prepare(current_rows(extracts))
+    present = set(current.columns)
+    cleaned = current.withColumns({c: clean_text(c) for c in TEXT_ATTRIBUTES if c in present})
+    if "TotalCharges" in present:
+        cleaned = cleaned.withColumn("total_charges", plain_decimal("TotalCharges"))
+    if "Churn" in present:
+        cleaned = cleaned.withColumn("_label", churn_flag("Churn")).drop("Churn").withColumnRenamed("_label", "churn")
+    return cleaned
+
+
+def current_subscribers(extracts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cleaned current subscriber table (see module docstring), optionally only ``columns``."""
+    return prepare(current_rows(extracts, columns))
 
 
 def snapshot(extracts: DataFrame, month: str) -> DataFrame:

@@ -347,3 +347,68 @@ def explanation_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     comp.write.mode("overwrite").parquet(f"{out_dir}/comparison")
     top_factors(attr, fitted.score(base)).write.mode("overwrite").parquet(f"{out_dir}/top_risk_factors")
     return findings(spark.read.parquet(f"{out_dir}/comparison"))
+
+
+# ---------------------------------------------------------------------------------------
+# Model-agnostic sampled attributions
+
+
+def sampled_rows(spark: SparkSession, fitted: FittedChurnModel, explain_base: DataFrame, background_base: DataFrame,
+                 n_permutations: int = 10, n_background: int = 200, seed: int = 42) -> DataFrame:
+    """Permutation-sampled attributions (Strumbelj and Kononenko) of any fitted churn model.
+
+    For each row and sampled feature order, hybrid rows take the first L features of the
+    order from the row and the rest from a hash-chosen background row (at most
+    ``n_background`` of them, broadcast); the model scores every hybrid row in one
+    distributed transform, and each feature's attribution is the mean change in churn
+    probability when it switches to the row's value.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    from ..functions.columns import hash_unit
+    from ..operators.ranking import hash_bucket, row_rank
+
+    names = fitted.features
+    index = {n: i for i, n in enumerate(fitted.encoder.feature_names())}
+    pos = [index[n] for n in names]
+    m = len(names)
+
+    def as_array(df: DataFrame, keep: list[str]) -> DataFrame:
+        wide = encode_wide(df, fitted.encoder, keep=keep)
+        return wide.select(*keep, F.array(*[F.col(f"f{i}") for i in pos]).alias("x"))
+
+    bg = background_base.withColumn("_h", hash_unit(f"{seed}:background:", "customerID"))
+    bg = row_rank(bg, [], ["_h", "customerID"], name="_b", bucket=hash_bucket("_h")).where(F.col("_b") <= n_background)
+    bg = as_array(bg, ["_b"]).select((F.col("_b") - 1).cast("int").alias("b"), F.col("x").alias("z"))
+    n_bg = bg.count()
+    rows = as_array(explain_base, ["customerID"])
+    perm = rows.select("customerID", "x", F.explode(F.sequence(F.lit(0), F.lit(n_permutations - 1))).alias("k"))
+    key = F.concat_ws(":", F.col("customerID"), F.col("k"))
+    perm = perm.withColumn("b", (hash_unit(f"{seed}:pick:", key) % n_bg).cast("int"))
+    # Feature order: features sorted by a hash of (row, permutation, feature).
+    order = F.transform(F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(m - 1)),
+                                                 lambda i: F.struct(hash_unit(f"{seed}:perm:", F.concat_ws(":", key, i)).alias("h"), i.alias("i")))),
+                        lambda s: s["i"])
+    perm = perm.withColumn("order", order)
+    rank_of = F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda i: F.array_position(F.col("order"), i) - 1)
+    perm = perm.withColumn("rank_of", rank_of).join(F.broadcast(bg), "b")
+    hybrid = perm.select("customerID", "k", "order", "x", "z", "rank_of", F.explode(F.sequence(F.lit(0), F.lit(m))).alias("L"))
+    hybrid = hybrid.withColumn("h", F.transform(F.sequence(F.lit(0), F.lit(m - 1)),
+                                                lambda i: F.when(F.element_at("rank_of", i + 1) < F.col("L"), F.element_at("x", i + 1)).otherwise(F.element_at("z", i + 1))))
+    scored = fitted.model.transform(hybrid.withColumn("features", array_to_vector("h")).select("customerID", "k", "order", "L", "features"))
+    p = scored.select("customerID", "k", "order", "L", vector_to_array("probability")[1].alias("p"))
+    w = Window.partitionBy("customerID", "k").orderBy("L")
+    steps = p.withColumn("delta", F.lead("p").over(w) - F.col("p")).where(F.col("L") < m)
+    steps = steps.select("customerID", F.element_at("order", F.col("L") + 1).alias("fi"), "delta")
+    attr = steps.groupBy("customerID", "fi").agg(F.avg("delta").alias("attribution"))
+    base_value = fitted.model.transform(bg.withColumn("features", array_to_vector("z"))).agg(F.avg(vector_to_array("probability")[1])).first()[0]
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("fi") + 1)
+    return attr.select("customerID", name_of.alias("feature"), "attribution", F.lit(base_value).alias("base_value"))
+
+
+def sampled_attributions(spark: SparkSession, tables_dir: str, kind: str = "random_forest", n_permutations: int = 10) -> DataFrame:
+    """Model-agnostic attributions by sampled feature orders against up to 200 background rows."""
+    _, train, _ = _split_bases(spark, tables_dir)
+    fitted = fit_model(train, kind)
+    base = feature_base(Tables(spark, tables_dir).extracts)
+    return sampled_rows(spark, fitted, base, train, n_permutations)

@@ -155,6 +155,68 @@ def ensemble_shap(trees: list[dict], scale: float, X: np.ndarray) -> tuple[np.nd
     return phi, base
 
 
+def _leaf_paths(t: dict):
+    """(leaf, [(node, goes_left, feature)], {feature: z}) for every leaf of a tree."""
+    out = []
+
+    def walk(j, path, z):
+        if t["left"][j] < 0:
+            out.append((j, list(path), dict(z)))
+            return
+        d = int(t["feature"][j])
+        for child, left in ((t["left"][j], True), (t["right"][j], False)):
+            z2 = dict(z)
+            z2[d] = z2.get(d, 1.0) * t["cover"][child] / t["cover"][j]
+            walk(child, path + [(j, left, d)], z2)
+
+    walk(0, [], {})
+    return out
+
+
+def ensemble_shap_batch(trees: list[dict], scale: float, X: np.ndarray) -> tuple[np.ndarray, float]:
+    """Path-dependent tree Shapley values for a batch of rows, vectorised over rows.
+
+    Per leaf, with the unique path features F (m of them), cover fractions z_f and
+    indicators o_f(x) that x follows the path's conditions on f, feature i receives
+    v (o_i - z_i) sum_k k!(m-1-k)!/m! [t^k] prod_{g != i} (z_g + o_g t).
+    """
+    n, _ = X.shape
+    phi = np.zeros(X.shape, dtype=np.float64)
+    base = scale * sum(t["weight"] * tree_expectation(t) for t in trees)
+    for t in trees:
+        w_t = scale * t["weight"]
+        for leaf, path, z in _leaf_paths(t):
+            feats = list(z)
+            m = len(feats)
+            if m == 0:
+                continue
+            o = {}
+            for f in feats:
+                ok = np.ones(n, dtype=bool)
+                for j, left, d in path:
+                    if d != f:
+                        continue
+                    cats = t["categories"][j]
+                    go_left = np.isin(X[:, d], list(cats)) if cats is not None else X[:, d] <= t["threshold"][j]
+                    ok &= go_left if left else ~go_left
+                o[f] = ok.astype(np.float64)
+            coef = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
+            v = t["value"][leaf] * w_t
+            for i in feats:
+                poly = np.zeros((n, m), dtype=np.float64)
+                poly[:, 0] = 1.0
+                deg = 0
+                for g in feats:
+                    if g == i:
+                        continue
+                    nxt = poly * z[g]
+                    nxt[:, 1 : deg + 2] += poly[:, : deg + 1] * o[g][:, None]
+                    poly = nxt
+                    deg += 1
+                phi[:, i] += v * (o[i] - z[i]) * (poly @ coef)
+    return phi, base
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs
 
@@ -171,7 +233,7 @@ def explain_rows(spark: SparkSession, fitted: FittedChurnModel, base: DataFrame,
     def explain(batches):
         for pdf in batches:
             X = pdf[[f"x{k}" for k in range(len(names))]].to_numpy(dtype=np.float64)
-            phi, _ = ensemble_shap(trees, scale, X)
+            phi, _ = ensemble_shap_batch(trees, scale, X)
             yield pd.DataFrame({
                 "customerID": np.repeat(pdf["customerID"].to_numpy(), len(names)),
                 "feature": np.tile(np.array(names, dtype=object), len(pdf)),

@@ -47,6 +47,8 @@ def test_tree_attributions_equal_brute_force_shapley(spark, tmp_path, kind):
                     w = math.factorial(len(s)) * math.factorial(3 - len(s)) / math.factorial(4)
                     brute[i] += w * sum(scale * t["weight"] * (_path_dependent(t, x, set(s) | {i}) - _path_dependent(t, x, set(s))) for t in trees)
         assert np.allclose(phi[0], brute, atol=1e-12)
+        batch, batch_base = explain.ensemble_shap_batch(trees, scale, x[None, :])
+        assert np.allclose(batch, phi, atol=1e-12) and batch_base == pytest.approx(base)
         p = model.predictProbability(Vectors.dense(x))[1]
         out = base + phi.sum()
         if kind == "gradient_boosting":

@@ -36,7 +36,7 @@ def ranges_for(n_rows: int, max_ranges: int = 4096) -> int:
 
 def _with_range(df: DataFrame, groups: list[str], order_col: str, n_ranges: int, bucket: Column | None) -> DataFrame:
     if bucket is not None:
-        return df.withColumn("_rng", bucket.cast("int"))
+        return df.withColumn("_rng", bucket.cast("long"))
     if n_ranges <= 1:
         return df.withColumn("_rng", F.lit(0))
     probs = [i / n_ranges for i in range(1, n_ranges)]
@@ -110,6 +110,13 @@ def row_rank(
     return out.withColumn(name, F.col(name).cast("long"))
 
 
+def prefix_code(text: str | Column, n_bytes: int = 2) -> Column:
+    """Integer of the first ``n_bytes`` UTF-8 bytes of a string: non-decreasing in string order."""
+    t = F.col(text) if isinstance(text, str) else text
+    head = F.rpad(F.substring(t, 1, n_bytes), n_bytes, "\u0000")
+    return F.conv(F.hex(F.substring(F.encode(head, "UTF-8"), 1, n_bytes)), 16, 10).cast("long")
+
+
 def hash_bucket(h: str | Column, n_ranges: int = DEFAULT_RANGES) -> Column:
     """Range id for a uniform 32-bit hash value: even ranges without a sampling pass."""
     hc = F.col(h) if isinstance(h, str) else h

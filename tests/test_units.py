@@ -283,3 +283,13 @@ def _sf():
     from helpers import data_dir
 
     return data_dir("sf0.001")
+
+
+def test_prefix_code_follows_string_order(spark):
+    from retentio.operators.ranking import prefix_code
+
+    words = ["", "0", "00", "0001-AB", "01", "1", "9999", "A", "a", "ab", "é"]
+    got = spark.createDataFrame([(w,) for w in words], "w string").select("w", prefix_code("w").alias("c")).collect()
+    ordered = sorted(got, key=lambda r: r["w"].encode("utf-8"))
+    codes = [r["c"] for r in ordered]
+    assert codes == sorted(codes)

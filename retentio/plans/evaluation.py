@@ -494,3 +494,61 @@ MACRO_F1_THRESHOLD_SQL = (
     "FROM (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY f1_macro DESC, k) = 1) b "
     "JOIN (SELECT * FROM m WHERE k = 50) h USING (model_version)"
 )
+
+_CONF_SQL = (
+    "c AS (SELECT model_version, count(*) FILTER (y = 1 AND pred = 1) AS tp, count(*) FILTER (y = 0 AND pred = 0) AS tn, "
+    "count(*) FILTER (y = 0 AND pred = 1) AS fp, count(*) FILTER (y = 1 AND pred = 0) AS fn FROM sr GROUP BY model_version)"
+)
+
+
+def _r(a: str, b: str) -> str:
+    return f"CASE WHEN ({b}) <> 0 THEN ({a})::DOUBLE / ({b}) ELSE 0.0 END"
+
+
+CLASSIFICATION_REPORT_SQL = (
+    "WITH " + SCORED_ROWS_SQL + ", " + _CONF_SQL + ", m AS (SELECT model_version, "
+    + _r("tp", "tp + fp") + " AS p1, " + _r("tp", "tp + fn") + " AS r1, " + _r("tn", "tn + fn") + " AS p0, " + _r("tn", "tn + fp") + " AS r0, "
+    "tp + fn AS s1, tn + fp AS s0 FROM c), f AS (SELECT *, " + _r("2 * p1 * r1", "p1 + r1") + " AS f1, " + _r("2 * p0 * r0", "p0 + r0") + " AS f0 FROM m) "
+    "SELECT model_version, '0' AS class_label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f UNION ALL "
+    "SELECT model_version, '1', p1, r1, f1, s1 FROM f UNION ALL "
+    "SELECT model_version, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, s0 + s1 FROM f UNION ALL "
+    "SELECT model_version, 'weighted avg', (p0 * s0 + p1 * s1) / (s0 + s1), (r0 * s0 + r1 * s1) / (s0 + s1), (f0 * s0 + f1 * s1) / (s0 + s1), s0 + s1 FROM f"
+)
+
+ROC_CURVE_POINTS_SQL = (
+    "WITH " + SCORED_ROWS_SQL + ", d AS (SELECT model_version, p AS s, count(*) FILTER (y = 1) AS pos, count(*) FILTER (y = 0) AS neg FROM sr GROUP BY ALL), "
+    "t AS (SELECT model_version, sum(pos) AS P, sum(neg) AS N FROM d GROUP BY model_version), "
+    "cu AS (SELECT d.model_version, s, sum(pos) OVER (PARTITION BY d.model_version ORDER BY s DESC) AS tp, "
+    "sum(neg) OVER (PARTITION BY d.model_version ORDER BY s DESC) AS fp FROM d) "
+    "SELECT cu.model_version, s AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, "
+    "CASE WHEN P > 0 AND N > 0 THEN tp / P END AS tpr, CASE WHEN P > 0 AND N > 0 THEN fp / N END AS fpr FROM cu JOIN t USING (model_version) "
+    "UNION ALL SELECT model_version, NULL, 0, 0, 0.0, 0.0 FROM t"
+)
+
+PRECISION_RECALL_SUMMARY_SQL = (
+    "WITH " + SCORED_ROWS_SQL + ", d AS (SELECT model_version, p AS s, count(*) FILTER (y = 1) AS pos, count(*) FILTER (y = 0) AS neg FROM sr GROUP BY ALL), "
+    "cu AS (SELECT *, sum(pos) OVER (PARTITION BY model_version ORDER BY s DESC) AS tp, sum(neg) OVER (PARTITION BY model_version ORDER BY s DESC) AS fp, "
+    "sum(pos) OVER (PARTITION BY model_version) AS P, sum(pos + neg) OVER (PARTITION BY model_version) AS n FROM d), "
+    "a AS (SELECT model_version, P, n, sum(pos * tp / (tp + fp)) AS w FROM cu GROUP BY ALL) "
+    "SELECT model_version, CASE WHEN P > 0 THEN w / P END AS average_precision, CASE WHEN P > 0 THEN P / n END AS prevalence, "
+    "CASE WHEN P > 0 THEN (w / P) / (P / n) END AS lift FROM a"
+)
+
+EXAMPLE_CUSTOMERS_SQL = (
+    "WITH " + SCORED_ROWS_SQL + ", k AS ("
+    "SELECT model_version, 'highest_score' AS kind, arg_min(customerID, (-p, customerID)) AS customerID FROM sr GROUP BY model_version UNION ALL "
+    "SELECT model_version, 'lowest_score', arg_min(customerID, (p, customerID)) FROM sr GROUP BY model_version UNION ALL "
+    "SELECT model_version, 'first_churner', min(customerID) FROM sr WHERE y = 1 GROUP BY model_version UNION ALL "
+    "SELECT model_version, 'first_non_churner', min(customerID) FROM sr WHERE y = 0 GROUP BY model_version) "
+    "SELECT k.model_version, kind, k.customerID, sr.p AS churn_probability, sr.y AS churn FROM k JOIN sr USING (model_version, customerID)"
+)
+
+BUSINESS_SUMMARY_SQL = (
+    "WITH " + SCORED_ROWS_SQL + ", c AS (SELECT model_version, count(*) FILTER (segment = 'TP') AS n_tp, count(*) FILTER (segment = 'TN') AS n_tn, "
+    "count(*) FILTER (segment = 'FP') AS n_fp, count(*) FILTER (segment = 'FN') AS n_fn, count(*) AS n, "
+    "coalesce(sum(coalesce(MonthlyCharges, 0.0) * 3) FILTER (segment = 'FN'), 0.0) AS revenue_at_risk, "
+    "avg(CAST(tenure AS DOUBLE)) FILTER (segment = 'FN') AS mean_fn_tenure FROM seg GROUP BY model_version) "
+    "SELECT model_version, n_tp, n_tn, n_fp, n_fn, n_tp * 100.0 / n AS pct_tp, n_tn * 100.0 / n AS pct_tn, n_fp * 100.0 / n AS pct_fp, "
+    "n_fn * 100.0 / n AS pct_fn, " + _r("n_tp", "n_tp + n_fp") + " AS precision, " + _r("n_tp", "n_tp + n_fn") + " AS recall, "
+    + _r("n_fn", "n_tp + n_fn") + " AS miss_rate, revenue_at_risk, mean_fn_tenure FROM c"
+)

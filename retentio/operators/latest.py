@@ -27,3 +27,11 @@ def latest_per_key(
     rest = [c for c in (columns if columns is not None else df.columns) if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
     return df.groupBy(*keys).agg(F.max(packed).alias("_newest")).select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in order + rest])
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (totals, a prior, a threshold) to every row.
+
+    The single row is broadcast, so ``df`` is neither shuffled nor multiplied.
+    """
+    return df.crossJoin(F.broadcast(one_row))

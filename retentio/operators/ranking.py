@@ -43,7 +43,7 @@ def _with_range(df: DataFrame, groups: list[str], order_col: str, n_ranges: int,
     num = F.col(order_col).cast("double")
     grouped = df.groupBy(*groups) if groups else df.groupBy()
     bounds = grouped.agg(F.percentile_approx(num, probs, 10000).alias("_bounds"))
-    joined = df.join(bounds, groups, "left") if groups else df.crossJoin(bounds)
+    joined = df.join(bounds, groups, "left") if groups else df.crossJoin(F.broadcast(bounds))
     rng = F.size(F.filter(F.col("_bounds"), lambda b: b < num))
     return joined.withColumn("_rng", F.when(num.isNull(), F.lit(n_ranges)).otherwise(rng)).drop("_bounds")
 

@@ -19,6 +19,7 @@ from pyspark.storagelevel import StorageLevel
 from ..functions.columns import normalise_id, usable_score
 from ..functions.stats import normal_sf, t_sf
 from ..operators.ranking import exact_quantiles, ranges_for, running_sum
+from ..operators.latest import attach_scalars
 from ..sources.tables import Tables
 from .policy import LATEST_SCORES_SQL, latest_scores
 from .subscribers import CURRENT_SQL, current_subscribers
@@ -114,7 +115,7 @@ def score_counts(rows: DataFrame, keys: list[str], score: str = "churn_probabili
     bucket = F.least(F.greatest(F.floor(F.col("s") * SCORE_RANGES), F.lit(0)), F.lit(SCORE_RANGES - 1))
     cum = running_sum(d, keys, ["s"], {"pos_through": "pos", "neg_through": "neg"}, bucket=bucket)
     totals = d.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, keys) if keys else cum.crossJoin(totals)
+    return cum.join(totals, keys) if keys else attach_scalars(cum, totals)
 
 
 def roc_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +415,7 @@ def score_rank_correlation(spark: SparkSession, tables_dir: str, version_a: str
     ties_b = pairs.groupBy("b").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("t_b"))
     ties_ab = pairs.groupBy("a", "b").count().agg(F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("t_ab"))
     disc = discordant_pairs(pairs, "a", "b")
-    j = rho.crossJoin(ties_a).crossJoin(ties_b).crossJoin(ties_ab).crossJoin(disc)
+    j = attach_scalars(attach_scalars(attach_scalars(attach_scalars(rho, ties_a), ties_b), ties_ab), disc)
     n = F.col("n").cast("double")
     n0 = n * (n - 1) / 2
     conc = n0 - F.col("t_a") - F.col("t_b") + F.col("t_ab") - F.col("n_discordant")

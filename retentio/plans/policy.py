@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import hash_unit, normalise_id, risk_tier, usable_score
-from ..operators.latest import latest_per_key
+from ..operators.latest import attach_scalars, latest_per_key
 from ..operators.ranking import hash_bucket, row_rank
 from ..sources.tables import Tables
 from .subscribers import CURRENT_SQL, WS_SQL, current_subscribers
@@ -229,7 +229,7 @@ def budget_sensitivity(
     mults = multipliers or BUDGET_MULTIPLIERS
     arr = _candidate_array(campaign_candidates(best_policy_rows(Tables(spark, tables_dir), model_version), top_n))
     grid = spark.createDataFrame([(float(m),) for m in mults], "multiplier double")
-    runs = grid.crossJoin(arr).withColumn("budget", F.round(F.col("multiplier") * base_budget, 2))
+    runs = attach_scalars(grid, arr).withColumn("budget", F.round(F.col("multiplier") * base_budget, 2))
     walked = runs.select("multiplier", "budget", _walk(F.col("cands"), F.col("budget"), top_n).alias("taken"))
     totals = walked.select(
         "multiplier", "budget", F.size("taken").alias("n"),
@@ -258,7 +258,7 @@ def random_targeting_comparison(
         F.count("*").alias("random_n"),
         (F.lit(random_share) * F.coalesce(F.sum(F.coalesce("MonthlyCharges", F.lit(0.0))), F.lit(0.0))).alias("random_roi"),
     )
-    out = targeted.crossJoin(k).crossJoin(rnd)
+    out = attach_scalars(attach_scalars(targeted, k), rnd)
     return out.select(
         "targeted_n", "targeted_roi", "random_k", "random_n", "random_roi",
         (F.lit(100.0) * (F.col("targeted_roi") - F.col("random_roi")) / F.greatest(F.col("random_roi"), F.lit(1.0))).alias(

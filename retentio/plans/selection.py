@@ -17,6 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ..functions.columns import normalise_id, usable_score
 from ..functions.stats import f_sf
+from ..operators.latest import attach_scalars
 from ..sources.tables import Tables
 from . import drift as drift_jobs
 from . import information as info
@@ -50,7 +51,7 @@ def encoded_mi(long: DataFrame) -> DataFrame:
 def select_by_mi(mi: DataFrame, threshold: float = 0.01, minimum: int = 3) -> DataFrame:
     ranked = mi.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mi_nats").desc(), F.col("feature"))).cast("int"))
     counts = ranked.agg(F.count("*").alias("_d"), F.count_if(F.col("mi_nats") >= threshold).alias("_k"))
-    j = ranked.crossJoin(counts)
+    j = attach_scalars(ranked, counts)
     fallback = F.col("rank") <= F.greatest(F.lit(minimum), F.floor(F.col("_d") / 2))
     sel = F.when(F.col("_k") >= minimum, F.col("mi_nats") >= threshold).otherwise(fallback)
     return j.select("feature", "mi_nats", "rank", sel.alias("selected"))
@@ -104,7 +105,7 @@ def out_of_fold_error_profile(spark: SparkSession, tables_dir: str, kind: str =
     _, train, _ = _split_bases(spark, tables_dir)
     oof = out_of_fold(train, kind).persist(StorageLevel.MEMORY_AND_DISK)
     tuned = best_macro_f1(grid_sweep(oof.withColumn("_k", F.lit(1)), ["_k"], F1_GRID), ["_k"]).select("best_threshold")
-    j = oof.crossJoin(tuned)
+    j = attach_scalars(oof, tuned)
     pred = F.when(F.col("churn_probability") >= F.coalesce(F.col("best_threshold"), F.lit(0.5)), 1).otherwise(0)
     seg = j.withColumn("segment", segment_of(F.col("churn"), pred))
     return seg.groupBy("segment").agg(F.count("*").alias("n"), F.avg("churn_probability").alias("mean_score"))
@@ -144,12 +145,13 @@ def blend_weight_search(spark: SparkSession, tables_dir: str, members: tuple[str
     wide = wide.where(F.col("s0").isNotNull() & F.col("s1").isNotNull() & F.col("s2").isNotNull())
     cur = current_subscribers(t.extracts).select("customerID", "churn")
     rows = wide.join(cur, "customerID")
-    grid = spark.createDataFrame([(k, a, b, c) for k, (a, b, c) in enumerate(simplex_grid(step))], "w int, w0 double, w1 double, w2 double")
-    blended = rows.crossJoin(F.broadcast(grid)).withColumn(
-        "churn_probability", F.col("w0") * F.col("s0") + F.col("w1") * F.col("s1") + F.col("w2") * F.col("s2")
-    )
+    weights = F.array(*[F.struct(F.lit(k).alias("w"), F.lit(a).alias("w0"), F.lit(b).alias("w1"), F.lit(c).alias("w2"))
+                        for k, (a, b, c) in enumerate(simplex_grid(step))])
+    blended = rows.select("customerID", "churn", "s0", "s1", "s2", F.explode(weights).alias("_g")).select("customerID", "churn", "s0", "s1", "s2", "_g.*")
+    blended = blended.withColumn("churn_probability", F.col("w0") * F.col("s0") + F.col("w1") * F.col("s1") + F.col("w2") * F.col("s2"))
     best = best_macro_f1(grid_sweep(blended, ["w"], F1_GRID), ["w"])
-    top = best.join(grid, "w").orderBy(F.col("best_f1_macro").desc(), F.col("w")).limit(1)
+    grid = spark.createDataFrame([(k, a, b, c) for k, (a, b, c) in enumerate(simplex_grid(step))], "w int, w0 double, w1 double, w2 double")
+    top = best.join(F.broadcast(grid), "w").orderBy(F.col("best_f1_macro").desc(), F.col("w")).limit(1)
     return top.select(F.col("w0").alias("w_gbt_4_0"), F.col("w1").alias("w_rf_1_1"), F.col("w2").alias("w_mlp_0_9"),
                       F.col("best_threshold").alias("threshold"), F.col("best_f1_macro").alias("f1_macro"))
 
@@ -198,7 +200,7 @@ def drift_monitoring_run(spark: SparkSession, tables_dir: str, out_dir: str | No
     numeric, categorical, perf = (spark.read.parquet(f"{out_dir}/{n}") for n in ("numeric_drift", "categorical_drift", "performance"))
     decision = drift_jobs.drift_decision_table(numeric, categorical)
     retrain = drift_jobs.retrain_decision_table(decision, perf, model_version, 0.03)
-    row = decision.select("n_drifted", "share").crossJoin(retrain)
+    row = attach_scalars(decision.select("n_drifted", "share"), retrain)
     if row.first()["retrain"]:
         from .training import FittedChurnModel, fit_model, search
 

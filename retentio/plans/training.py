@@ -34,6 +34,7 @@ from pyspark.storagelevel import StorageLevel
 from ..functions.columns import hash_unit
 from ..operators.ranking import hash_bucket, row_rank
 from ..session import checkpoint_dir
+from ..operators.latest import attach_scalars
 from ..sources.tables import Tables
 from .evaluation import auc_table
 from .features import EncoderState, encode_wide, feature_base, fit_encoder
@@ -97,7 +98,7 @@ def class_weight_table(train: DataFrame) -> DataFrame:
     counts = train.groupBy("churn").agg(F.count("*").alias("n_class"))
     tot = counts.agg(F.sum("n_class").alias("_n"), F.sum(F.when(F.col("churn") == 0, F.col("n_class"))).alias("_n0"),
                      F.sum(F.when(F.col("churn") == 1, F.col("n_class"))).alias("_n1"))
-    j = counts.crossJoin(tot)
+    j = attach_scalars(counts, tot)
     return j.select(F.col("churn").cast("int").alias("churn"), "n_class", (F.col("_n") / (2.0 * F.col("n_class"))).alias("balanced_weight"),
                     F.when(F.col("_n1") > 0, F.col("_n0") / F.col("_n1")).alias("positive_weight"))
 
@@ -110,7 +111,7 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dummy_scores(split: DataFrame, seed: int = SEED) -> DataFrame:
     prior = split.where(F.col("split") == "train").agg(F.avg("churn").alias("prior"))
-    test = split.where(F.col("split") == "test").crossJoin(prior)
+    test = attach_scalars(split.where(F.col("split") == "test"), prior)
     u = hash_unit(f"{seed}:dummy:", "customerID").cast("double") / 4294967296.0
     pred = F.when(u < F.col("prior"), 1).otherwise(0)
     return test.select("customerID", "churn", pred.cast("int").alias("y_pred"), pred.cast("double").alias("churn_probability"))

@@ -16,6 +16,7 @@ from ..operators.latest import latest_per_key
 from ..session import work_dir
 from ..sources.tables import read_table
 from ..sources.versioned import committed_versions, read_latest, write_version
+from .policy import OFFER_SQL
 from .subscribers import CURRENT_SQL, TEXT_ATTRIBUTES, WS_SQL
 
 # A valid subscriber key: four digits, a dash, five upper-case letters.
@@ -111,3 +112,12 @@ STREAMING_RISK_TIER_COUNTS_SQL = (
     "SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, model_version, risk_tier, count(*) AS n_requests, avg(p) AS mean_probability "
     "FROM t GROUP BY ALL"
 )
+
+STREAMING_POLICY_DECISIONS_SQL = (
+    "WITH " + CURRENT_SQL + ", r AS (SELECT DISTINCT ON (request_id) request_id, upper(trim(customerID, " + WS_SQL + ")) AS customerID, "
+    "model_version, churn_probability AS p FROM score_log WHERE model_version LIKE 'churn-gbt-%' AND churn_probability IS NOT NULL "
+    "AND NOT isnan(churn_probability)), scored AS (SELECT r.request_id AS k, r.request_id, r.customerID, r.model_version, r.p, "
+    "r.p AS churn_probability, c.MonthlyCharges AS m, c.tenure AS t, CASE WHEN r.p <= 0.3 THEN 'low' WHEN r.p <= 0.6 THEN 'medium' "
+    "ELSE 'high' END AS tier FROM r JOIN cur c ON c.customerID = r.customerID), " + OFFER_SQL
+    + "SELECT request_id, customerID, model_version, churn_probability, tier AS risk_tier, policy_id, cost, roi FROM best"
+)

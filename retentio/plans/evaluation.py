@@ -10,6 +10,7 @@ Threshold sweeps reduce scores to grid cells the same way.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -169,16 +170,15 @@ def precision_recall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grid_sweep(rows: DataFrame, keys: list[str], thresholds: list[float]) -> DataFrame:
     """(keys..., step, threshold, tp, fp, tn, fn) for predicted positive at score >= threshold.
 
-    Each distinct score falls into the cell of the largest threshold not above it; the
-    per-cell table is bounded by keys x thresholds, so its running sums use a window.
+    Each row falls into the cell of the largest threshold not above its score before anything
+    is shuffled, so the shuffle holds at most keys x thresholds rows per task.
     """
-    d = rows.groupBy(*keys, F.col("churn_probability").alias("s")).agg(
+    arr = F.array(*[F.lit(float(t)) for t in thresholds])
+    cell = F.size(F.filter(arr, lambda t: t <= F.col("churn_probability"))) - 1
+    cells = rows.groupBy(*keys, cell.alias("step")).agg(
         F.count_if(F.col("churn") == 1).alias("pos"), F.count_if(F.col("churn") == 0).alias("neg")
     )
-    arr = F.array(*[F.lit(float(t)) for t in thresholds])
-    cell = F.size(F.filter(arr, lambda t: t <= F.col("s"))) - 1
-    cells = d.groupBy(*keys, cell.alias("step")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    totals = d.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = cells.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     grid = totals.select(*keys, "P", "N", F.posexplode(arr).alias("step", "threshold"))
     j = grid.join(cells, keys + ["step"], "left").fillna(0, ["pos", "neg"])
     w = Window.partitionBy(*keys).orderBy(F.col("step").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -204,7 +204,8 @@ def macro_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_macro_f1(sweep, ["model_version"])
 
 
-PROFIT_GRID = [0.05 + 0.9 * i / 99 for i in range(100)]
+#: 0.05 + 0.9 i / 99, rounded once, so that step 11 is 0.15 and catches scores of 0.15.
+PROFIT_GRID = [float(Fraction(1, 20) + Fraction(i, 110)) for i in range(100)]
 
 
 def profit_table(rows: DataFrame, keys: list[str], benefit_tp: float = 200.0, cost_fp: float = 15.0) -> DataFrame:
@@ -397,7 +398,7 @@ def discordant_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
     )
     cum = running_sum(
         staged, ["_L", "_g"], [F.col("_b").desc(), F.col("_side").desc()], {"_above": F.when(F.col("_side") == 0, 1).otherwise(0)},
-        bucket=F.lit(0),
+        bucket=F.least(F.greatest(F.floor((1 - F.col("_b")) * SCORE_RANGES), F.lit(0)), F.lit(SCORE_RANGES - 1)),
     )
     return cum.where(F.col("_side") == 1).agg(F.coalesce(F.sum("_above"), F.lit(0)).cast("long").alias("n_discordant"))
 
@@ -421,7 +422,8 @@ def score_rank_correlation(spark: SparkSession, tables_dir: str, version_a: str
     conc = n0 - F.col("t_a") - F.col("t_b") + F.col("t_ab") - F.col("n_discordant")
     tau = (conc - F.col("n_discordant")) / F.sqrt((n0 - F.col("t_a")) * (n0 - F.col("t_b")))
     r = F.col("spearman_rho")
-    t_stat = r * F.sqrt((n - 2) / (1 - r * r))
+    # A column function's inputs are computed for every row, so the divisor must not reach 0.
+    t_stat = r * F.sqrt((n - 2) / F.greatest(1 - r * r, F.lit(1e-300)))
     z = 3 * F.col("kendall_tau_b") * F.sqrt(n * (n - 1)) / F.sqrt(2 * (2 * n + 5))
     out = j.select("n", "spearman_rho", tau.alias("kendall_tau_b"))
     out = out.withColumn("spearman_p", F.when(F.abs(r) < 1, 2 * t_sf(F.abs(t_stat), n - 2)).otherwise(F.lit(0.0)))

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from ..session import work_dir
 from ..functions.columns import flag
 from ..operators.ranking import exact_quantiles
 from ..sources.tables import Tables
@@ -105,7 +107,7 @@ def repair_total_charges(cur: DataFrame) -> DataFrame:
 
     Adds ``repaired``: true exactly when the value was taken from MonthlyCharges.
     """
-    take = F.col("total_charges").isNull() & (F.col("tenure") == 0)
+    take = F.col("total_charges").isNull() & F.coalesce(F.col("tenure") == 0, F.lit(False))
     return cur.withColumns(
         {"total_charges": F.when(take, F.col("MonthlyCharges")).otherwise(F.col("total_charges")), "repaired": take}
     )
@@ -359,11 +361,10 @@ def contract_ordinal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_feature_matrix(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
-    """Full model input per current subscriber in long form; the fitted state can be saved."""
+    """Full model input per current subscriber in long form; the fitted state is saved."""
     base = _base(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     state = fit_encoder(base)
-    if state_path is not None:
-        state.save(spark, state_path)
+    state.save(spark, state_path or work_dir(spark, "encoders", uuid4().hex))
     return encode_long(base, state)
 
 
@@ -484,8 +485,11 @@ def uniform_bins(spark: SparkSession, tables_dir: str, n_bins: int = 10) -> Data
     return j.select("customerID", "feature", F.when(F.col("hi") == F.col("lo"), 0).otherwise(F.least(b, F.lit(n_bins - 1))).cast("int").alias("bin"))
 
 
-def kmeans_centres(long: DataFrame, n_bins: int = 10, max_iter: int = 500) -> dict[str, list[float]]:
-    """One-dimensional Lloyd iterations per feature, started at equal-width bin midpoints.
+def kmeans_centres(long: DataFrame, n_bins: int = 10) -> dict[str, list[float]]:
+    """One-dimensional Lloyd iterations per feature until no value changes its centre.
+
+    They start at equal-width bin midpoints.  On a line, the smallest and largest value of
+    each centre tell whether any value has changed.
 
     Values are reduced to (feature, value, count) once; each iteration is one
     aggregation over that table whose result has n_bins rows per feature.
@@ -493,18 +497,21 @@ def kmeans_centres(long: DataFrame, n_bins: int = 10, max_iter: int = 500) -> di
     counts = long.groupBy("feature", "x").agg(F.count("*").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     rng = {r["feature"]: (r["lo"], r["hi"]) for r in counts.groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
     centres = {f: [lo + (i + 0.5) * (hi - lo) / n_bins for i in range(n_bins)] for f, (lo, hi) in rng.items()}
-    for _ in range(max_iter):
+    seen = set()
+    while True:
         table = F.create_map(*[e for f, cs in centres.items() for e in (F.lit(f), F.array(*[F.lit(float(c)) for c in cs]))])
         cs = F.element_at(table, F.col("feature"))
         dist = F.transform(cs, lambda c: F.abs(F.col("x") - c))
         nearest = F.array_position(dist, F.array_min(dist)) - 1
-        moved = counts.withColumn("k", nearest).groupBy("feature", "k").agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("c")).collect()
-        new = {f: list(cs_) for f, cs_ in centres.items()}
-        for r in moved:
-            new[r["feature"]][int(r["k"])] = r["c"]
-        if new == centres:
+        moved = counts.withColumn("k", nearest).groupBy("feature", "k").agg(
+            (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi")
+        ).collect()
+        assigned = frozenset((r["feature"], r["k"], r["lo"], r["hi"]) for r in moved)
+        if assigned in seen:
             break
-        centres = new
+        seen.add(assigned)
+        for r in moved:
+            centres[r["feature"]][int(r["k"])] = r["c"]
     counts.unpersist()
     return centres
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.columns import hash_unit, normalise_id, risk_tier, usable_score
 from ..operators.latest import attach_scalars, latest_per_key
 from ..operators.ranking import hash_bucket, row_rank
+from ..session import work_dir
 from ..sources.tables import Tables
+from ..sources.versioned import write_next
 from .subscribers import CURRENT_SQL, WS_SQL, current_subscribers
 
 # Largest catalogue joined by broadcast; offer catalogues are a handful of rows.
@@ -192,12 +194,9 @@ def retention_campaign_allocation(
     spark: SparkSession, tables_dir: str, budget: float = 5000.0, top_n: int = 20,
     model_version: str = "churn-gbt-4.0", output_path: str | None = None,
 ) -> DataFrame:
-    """Which customers to contact with which offer under a budget; optionally write the list."""
+    """Which customers to contact with which offer under a budget; the contact list is written."""
     out = allocate(best_policy_rows(Tables(spark, tables_dir), model_version), budget, top_n)
-    if output_path is not None:
-        out.write.mode("overwrite").parquet(output_path)
-        out = spark.read.parquet(output_path)
-    return out
+    return write_next(out, output_path or work_dir(spark, "campaigns"))
 
 
 def _summary_columns(n: Column, cost: Column, roi: Column, budget: Column) -> list[Column]:

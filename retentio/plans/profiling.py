@@ -104,9 +104,11 @@ def contract_value_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.round(F.col("MonthlyCharges") * 100).cast("long")).alias("_cents"), F.count("MonthlyCharges").alias("_nm"),
         F.sum("tenure").cast("long").alias("_st"), F.count("tenure").alias("_nt"),
     )
-    # Half-up rounding of the exact product of the two means, in integer cents.
+    # Half-up rounding of the exact product of the two means, in integer cents.  The sums are
+    # decimals, as their product outgrows a bigint in groups of a few million rows.
+    agg = agg.withColumns({c: F.col(c).cast("decimal(19,0)") for c in ("_cents", "_nm", "_st", "_nt")})
     den = F.col("_nm") * F.col("_nt")
-    ltv = F.floor((F.col("_cents") * F.col("_st") * 2 + den) / (den * 2)).cast("double") / 100.0
+    ltv = F.expr("(_cents * _st * 2 + _nm * _nt) div nullif(_nm * _nt * 2, 0)").cast("double") / 100.0
     return agg.select(
         "Contract", F.col("churn").cast("int").alias("churn"), "n", "mean_monthly", "mean_tenure",
         F.when(den > 0, ltv).alias("ltv_estimate"),

@@ -18,7 +18,9 @@ from pyspark.storagelevel import StorageLevel
 from ..functions.columns import normalise_id, usable_score
 from ..functions.stats import f_sf
 from ..operators.latest import attach_scalars
+from ..session import work_dir
 from ..sources.tables import Tables
+from ..sources.versioned import write_next
 from . import drift as drift_jobs
 from . import information as info
 from .evaluation import F1_GRID, best_macro_f1, grid_sweep, segment_of
@@ -175,18 +177,13 @@ def feature_diagnostics_run(spark: SparkSession, tables_dir: str, report_path: s
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    if report_path:
-        out.write.mode("overwrite").parquet(report_path)
-        out = spark.read.parquet(report_path)
-    return out
+    return write_next(out, report_path or work_dir(spark, "feature_diagnostics"))
 
 
 def drift_monitoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_version: str = drift_jobs.MONITORED_MODEL,
                          reference_month: str = drift_jobs.REFERENCE_MONTH, current_month: str = drift_jobs.CURRENT_MONTH,
                          refit_draws: int = 10) -> DataFrame:
     """Drift, quality and performance tables for two snapshots, the retrain decision and a refit if due."""
-    from ..session import work_dir
-
     out_dir = out_dir or work_dir(spark, "monitoring")
     t = Tables(spark, tables_dir)
     snaps = drift_jobs.snapshots(t, reference_month, current_month).persist(StorageLevel.MEMORY_AND_DISK)
@@ -283,7 +280,6 @@ def hill_climbing_selection(spark: SparkSession, tables_dir: str, seed: int = 42
 
 def feature_set_masks(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Encoded features of the 'all', 'mi' and 'hill_climbing' sets, chosen on training rows only."""
-    from ..session import work_dir
     from .training import _split_bases
 
     _, train, _ = _split_bases(spark, tables_dir, seed)

@@ -13,6 +13,7 @@ import json
 import random
 from dataclasses import dataclass, field
 from fractions import Fraction
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -25,6 +26,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +35,10 @@ from pyspark.storagelevel import StorageLevel
 
 from ..functions.columns import hash_unit
 from ..operators.ranking import hash_bucket, row_rank
-from ..session import checkpoint_dir
+from ..session import work_dir
 from ..operators.latest import attach_scalars
 from ..sources.tables import Tables
+from ..sources.versioned import is_directory, write_next
 from .evaluation import auc_table
 from .features import EncoderState, encode_wide, feature_base, fit_encoder
 from .subscribers import CURRENT_SQL
@@ -43,6 +46,10 @@ from .subscribers import CURRENT_SQL
 SEED = 42
 TEST_SHARE = 0.2
 N_FOLDS = 5
+ROWS_PER_FIT_PARTITION = 50_000
+MOST_DRAWS = 30
+#: Lets a forest grow many nodes per pass over the data.
+FOREST_MEMORY_MB = 1024
 
 
 # ---------------------------------------------------------------------------------------
@@ -196,7 +203,7 @@ def _estimator(kind: str, params: dict, n_features: int, seed: int):
     p.update(params or {})
     if kind == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol="churn", weightCol="_w", seed=seed, numTrees=int(p["numTrees"]),
-                                      maxDepth=int(p["maxDepth"]), minInstancesPerNode=int(p["minInstancesPerNode"])), p
+                                      maxDepth=int(p["maxDepth"]), minInstancesPerNode=int(p["minInstancesPerNode"]), maxMemoryInMB=FOREST_MEMORY_MB), p
     if kind == "gradient_boosting":
         return GBTClassifier(featuresCol="features", labelCol="churn", weightCol="_w", seed=seed, maxIter=int(p["maxIter"]),
                              maxDepth=int(p["maxDepth"]), stepSize=float(p["stepSize"]), subsamplingRate=float(p["subsamplingRate"])), p
@@ -208,8 +215,8 @@ def _estimator(kind: str, params: dict, n_features: int, seed: int):
     raise ValueError(f"unknown model kind {kind}")
 
 
-def _weights(train: DataFrame, kind: str) -> DataFrame:
-    """Balanced class weights for forests, positive-class weight for boosting, 1 otherwise."""
+def _weights(train: DataFrame, kind: str) -> tuple[DataFrame, int]:
+    """Balanced class weights for forests, positive-class weight for boosting, 1 otherwise; and the row count."""
     c = {int(r["churn"]): int(r["count"]) for r in train.groupBy("churn").count().collect()}
     n, n0, n1 = sum(c.values()), c.get(0, 0), c.get(1, 0)
     if kind == "random_forest" and n0 and n1:
@@ -218,7 +225,19 @@ def _weights(train: DataFrame, kind: str) -> DataFrame:
         w = F.when(F.col("churn") == 1, n0 / float(n1)).otherwise(1.0)
     else:
         w = F.lit(1.0)
-    return train.withColumn("_w", w)
+    return train.withColumn("_w", w), n
+
+
+def training_vectors(train_base: DataFrame, kind: str, encoder: EncoderState, features: list[str]) -> DataFrame:
+    """Weighted vectors, dealt out and sorted by customer.
+
+    The number of partitions follows from the row count alone.  MLlib draws its samples per
+    partition, so a seed gives the same model on any cluster.
+    """
+    weighted, n = _weights(train_base, kind)
+    wide = encode_wide(weighted, encoder, keep=["customerID", "churn", "_w"])
+    vec = _vector(wide, _positions(encoder, features), ["customerID", "churn", "_w"]).withColumn("churn", F.col("churn").cast("double"))
+    return vec.repartition(max(1, -(-n // ROWS_PER_FIT_PARTITION)), "customerID").sortWithinPartitions("customerID")
 
 
 def fit_model(train_base: DataFrame, kind: str, params: dict | None = None, seed: int = SEED, features: list[str] | None = None,
@@ -226,11 +245,8 @@ def fit_model(train_base: DataFrame, kind: str, params: dict | None = None, seed
     """Fit the encoder (unless given) and a learner on training rows."""
     encoder = encoder or fit_encoder(train_base)
     features = features or encoder.feature_names()
-    weighted = _weights(train_base, kind)
-    wide = encode_wide(weighted, encoder, keep=["customerID", "churn", "_w"])
-    vec = _vector(wide, _positions(encoder, features), ["customerID", "churn", "_w"]).withColumn("churn", F.col("churn").cast("double"))
     est, used = _estimator(kind, params or {}, len(features), seed)
-    model = est.fit(vec)
+    model = est.fit(training_vectors(train_base, kind, encoder, features))
     return FittedChurnModel(kind, model, encoder, list(features), None, used)
 
 
@@ -241,19 +257,15 @@ def _split_bases(spark: SparkSession, tables_dir: str, seed: int = SEED) -> tupl
     return base, j.where(F.col("split") == "train"), j.where(F.col("split") == "test")
 
 
-def _model_dir(spark: SparkSession, name: str) -> str | None:
-    try:
-        return f"{checkpoint_dir(spark)}/models/{name}"
-    except RuntimeError:
-        return None
+def _model_dir(spark: SparkSession, name: str) -> str:
+    return work_dir(spark, "models", name)
 
 
 def _train_and_score(spark: SparkSession, tables_dir: str, kind: str, params: dict | None, model_path: str | None, seed: int = SEED) -> DataFrame:
     _, train, test = _split_bases(spark, tables_dir, seed)
     fitted = fit_model(train, kind, params, seed)
     path = model_path or _model_dir(spark, f"{kind}_seed{seed}")
-    if path:
-        fitted.save(spark, path)
+    fitted.save(spark, path)
     return fitted.score(test, keep=["customerID", "churn"]).select("customerID", F.col("churn").cast("int").alias("churn"), "churn_probability")
 
 
@@ -272,7 +284,8 @@ def mlp_training(spark: SparkSession, tables_dir: str, params: dict | None = Non
     return _train_and_score(spark, tables_dir, "mlp", params, model_path)
 
 
-def out_of_fold(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 5) -> DataFrame:
+def out_of_fold(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 5,
+                features: list[str] | None = None) -> DataFrame:
     """Score each training row with a model (and encoder) fitted on the other folds."""
     from concurrent.futures import ThreadPoolExecutor
 
@@ -280,7 +293,7 @@ def out_of_fold(train: DataFrame, kind: str, params: dict | None = None, seed: i
     rows = train.join(folds, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(f: int) -> DataFrame:
-        fitted = fit_model(rows.where(F.col("fold") != f), kind, params, seed)
+        fitted = fit_model(rows.where(F.col("fold") != f), kind, params, seed, features=features)
         return fitted.score(rows.where(F.col("fold") == f), keep=["customerID", "fold", "churn"])
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -390,28 +403,21 @@ def model_persistence_roundtrip(spark: SparkSession, tables_dir: str, model_path
 def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
     """Score every current subscriber with a saved model, its feature list and threshold.
 
-    Without a saved model at ``model_path`` a random forest is fitted on the training
-    split and saved there first.
+    Where no model was ever saved, a random forest is fitted on the training split and saved
+    first.  A saved model that can't be loaded, or whose feature list doesn't match its encoder,
+    is an error.
     """
     base = _base(spark, tables_dir)
-    path = model_path or _model_dir(spark, "batch_random_forest")
-    try:
-        fitted = FittedChurnModel.load(spark, path) if path else None
-    except Exception:
-        fitted = None
-    if fitted is None:
+    path = model_path or _model_dir(spark, f"batch_random_forest_{uuid5(NAMESPACE_URL, tables_dir).hex}")
+    if not is_directory(spark, path):
         _, train, _ = _split_bases(spark, tables_dir)
         fitted = fit_model(train, "random_forest")
         fitted.threshold = 0.5
-        if path:
-            fitted.save(spark, path)
-            fitted = FittedChurnModel.load(spark, path)
+        fitted.save(spark, path)
+    fitted = FittedChurnModel.load(spark, path)
     threshold = fitted.threshold if fitted.threshold is not None else 0.5
     scored = fitted.score(base).withColumn("predicted", F.when(F.col("churn_probability") >= threshold, 1).otherwise(0).cast("int"))
-    if output_path:
-        scored.write.mode("overwrite").parquet(output_path)
-        scored = spark.read.parquet(output_path)
-    return scored
+    return write_next(scored, output_path or work_dir(spark, "batch_scores"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -432,7 +438,9 @@ def draw_params(kind: str, n_iter: int, seed: int) -> list[dict]:
 
     rng = random.Random(seed)
     out = []
-    for _ in range(min(n_iter, 30)):
+    if n_iter > MOST_DRAWS:
+        raise ValueError(f"at most {MOST_DRAWS} draws")
+    for _ in range(n_iter):
         p = {}
         for name, spec in SEARCH_SPACES[kind].items():
             if spec[0] == "int":
@@ -447,10 +455,11 @@ def draw_params(kind: str, n_iter: int, seed: int) -> list[dict]:
     return out
 
 
-def search(train: DataFrame, kind: str, n_iter: int = 20, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 4) -> tuple[list[tuple], dict]:
+def search(train: DataFrame, kind: str, n_iter: int = 20, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 8,
+           features: list[str] | None = None) -> tuple[list[tuple], dict]:
     """Mean and sample std of fold ROC-AUC for each drawn parameter set; returns trials and best.
 
-    Each fold's training and validation rows are cached once; the (trial, fold) fits are
+    Each fold's rows are encoded and cached once as vectors.  The (trial, fold) fits are
     independent Spark jobs submitted from a thread pool, so they share the cluster.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -459,20 +468,24 @@ def search(train: DataFrame, kind: str, n_iter: int = 20, seed: int = SEED, k: i
     rows = train.join(folds, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
     parts = {}
     for f in range(k):
-        fit_rows = rows.where(F.col("fold") != f).persist(StorageLevel.MEMORY_AND_DISK)
-        val_rows = rows.where(F.col("fold") == f).persist(StorageLevel.MEMORY_AND_DISK)
-        parts[f] = (fit_rows, val_rows, fit_encoder(fit_rows))
+        fit_rows, val_rows = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
+        encoder = fit_encoder(fit_rows)
+        names = features or encoder.feature_names()
+        parts[f] = [training_vectors(x, kind, encoder, names).persist(StorageLevel.MEMORY_AND_DISK) for x in (fit_rows, val_rows)] + [len(names)]
     draws = draw_params(kind, n_iter, seed)
 
     def one(job: tuple[int, int]) -> float:
         t, f = job
-        fit_rows, val_rows, enc = parts[f]
-        fitted = fit_model(fit_rows, kind, draws[t], seed, encoder=enc)
-        return auc_table(fitted.score(val_rows, keep=["customerID", "churn"]), []).first()["roc_auc"]
+        fit_rows, val_rows, n_features = parts[f]
+        model = _estimator(kind, draws[t], n_features, seed)[0].fit(fit_rows)
+        scored = model.transform(val_rows).select("churn", vector_to_array("probability")[1].alias("score"))
+        return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="churn", numBins=0).evaluate(scored)
 
     jobs = [(t, f) for t in range(len(draws)) for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         aucs = dict(zip(jobs, pool.map(one, jobs)))
+    for cached in (rows, *(x for part in parts.values() for x in part[:2])):
+        cached.unpersist()
     trials = []
     for t, params in enumerate(draws):
         vals = [aucs[(t, f)] for f in range(k)]
@@ -492,11 +505,8 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str, kind: str = "ran
     out = spark.createDataFrame([(t, p, m, s, t == best_trial) for t, p, m, s in trials], "trial int, params string, mean_cv_auc double, std_cv_auc double, best boolean")
     refit = fit_model(train, kind, best, seed)
     path = model_path or _model_dir(spark, f"search_{kind}")
-    if path:
-        refit.save(spark, path)
-    if trials_path:
-        out.write.mode("overwrite").parquet(trials_path)
-    return out
+    refit.save(spark, path)
+    return write_next(out, trials_path or work_dir(spark, "search_trials"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -548,8 +558,8 @@ def single_run(spark: SparkSession, base: DataFrame, kind: str, seed: int, featu
     split = stratified_split_table(base, seed).select("customerID", "split")
     rows = base.join(split, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    _, best = search(train, kind, n_iter, seed)
-    oof = out_of_fold(train, kind, best, seed)
+    _, best = search(train, kind, n_iter, seed, features=features)
+    oof = out_of_fold(train, kind, best, seed, features=features)
     tuned = best_macro_f1(grid_sweep(oof.withColumn("_k", F.lit(1)), ["_k"], F1_GRID), ["_k"]).first()
     threshold = float(tuned["best_threshold"]) if tuned and tuned["best_threshold"] is not None else 0.5
     fitted = fit_model(train, kind, best, seed, features=features)
@@ -584,4 +594,4 @@ def single_model_run(spark: SparkSession, tables_dir: str, kind: str = "random_f
         features = [r["feature"] for r in masks.where(F.col("feature_set") == feature_set).orderBy("position").collect()]
     root = _model_dir(spark, "runs")
     return single_run(spark, base, kind, seed, feature_set, features, n_iter,
-                      runs_root=f"{root}/table" if root else None, model_root=f"{root}/models" if root else None)
+                      runs_root=f"{root}/table", model_root=f"{root}/models")

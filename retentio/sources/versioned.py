@@ -40,6 +40,13 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def write_next(df: DataFrame, root: str) -> DataFrame:
+    """Write the table as the next version and read it back; earlier versions stay."""
+    spark = df.sparkSession
+    write_version(df, root, (committed_versions(spark, root) or [0])[-1] + 1)
+    return read_latest(spark, root)
+
+
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/v={version}")
 

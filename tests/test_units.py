@@ -17,12 +17,12 @@ from retentio.plans import evaluation, features, information, policy, profiling,
 from retentio.sources.tables import RETENTION_POLICIES, SUBSCRIBER_EXTRACTS
 
 
-# The default three-offer catalogue of the retention engine, in tie-break order.
+# Three offers made up for the tests, in tie-break order.
 def _catalogue(spark):
     rows = [
-        ("discount_10pct", 1, "discount_10pct", "10% discount for 3 months", "percentage_of_charges", 0.10, 3, None, 0.15, ["medium", "high"], 0, 72),
-        ("personal_call", 2, "personal_call", "call from the retention team", "fixed", None, None, 15.0, 0.20, ["medium", "high"], 3, 72),
-        ("plan_upgrade", 3, "plan_upgrade", "free plan upgrade", "fixed", None, None, 30.0, 0.25, ["high"], 6, 72),
+        ("gift_card", 1, "gift_card", "a gift card", "fixed", None, None, 8.0, 0.05, ["medium", "high"], 0, 60),
+        ("half_price", 2, "half_price", "half price for two months", "percentage_of_charges", 0.5, 2, None, 0.3, ["medium", "high"], 4, 60),
+        ("new_router", 3, "new_router", "a new router", "fixed", None, None, 50.0, 0.4, ["high"], 10, 60),
     ]
     return spark.createDataFrame(rows, RETENTION_POLICIES)
 
@@ -31,12 +31,12 @@ def _catalogue(spark):
     "p,m,t,tier,pol,cost,roi",
     [
         (0.3, 70.0, 12, "low", "no_action", None, 0.0),
-        (0.6, 70.0, 12, "medium", "personal_call", 15.0, 321.0),
-        (0.8, 70.0, 2, "high", "discount_10pct", 21.0, 231.0),
-        (0.8, 70.0, 5, "high", "personal_call", 15.0, 321.0),
-        (0.8, 70.0, 6, "high", "plan_upgrade", 30.0, 390.0),
-        (0.8, 70.0, 73, "high", "no_action", None, 0.0),
-        (0.5, 10.0, 12, "medium", "discount_10pct", 3.0, 33.0),
+        (0.6, 70.0, 12, "medium", "half_price", 70.0, 434.0),
+        (0.8, 70.0, 3, "high", "gift_card", 8.0, 76.0),
+        (0.8, 70.0, 9, "high", "half_price", 70.0, 434.0),
+        (0.8, 70.0, 10, "high", "new_router", 50.0, 622.0),
+        (0.8, 70.0, 61, "high", "no_action", None, 0.0),
+        (0.5, 10.0, 12, "medium", "half_price", 10.0, 62.0),
     ],
 )
 def test_best_offer_cases(spark, p, m, t, tier, pol, cost, roi):
@@ -68,13 +68,12 @@ def test_half_cent_costs_round_half_up(spark):
     assert float(got["cost"]) == 21.11  # 70.35 x 0.05 x 6 = 21.105
 
 
-# Five invented subscriber rows (not real customers) with the shapes the extracts use.
+# Subscribers made up for the tests: a null tenure, stray spaces, an unseen contract, a new customer without a total.
 FIXTURE = [
-    ("0001", "Female", 0, "Yes", "No", 1, "No", "No phone service", "DSL", "No", "Yes", "No", "No", "No", "No", "Month-to-month", "Yes", "Electronic check", 29.85, "29.85", "Yes"),
-    ("0002", "Male", 0, "No", "No", 34, "Yes", "No", "DSL", "Yes", "No", "Yes", "Yes", "No", "No", "One year", "No", "Mailed check", 56.95, "1889.50", "No"),
-    ("0003", "Male", 1, "No", "Yes", 2, "Yes", "Yes", "Fiber optic", "No", "No", "No", "No", "Yes", "Yes", "Month-to-month", "Yes", "Electronic check", 53.85, " ", "Yes"),
-    ("0004", "Female", 0, "Yes", "Yes", 45, "Yes", "Yes", "DSL", "Yes", "Yes", "Yes", "Yes", "Yes", "Yes", "Two year", "No", "Bank transfer (automatic)", 42.30, "1840.75", "No"),
-    ("0005", "Male", 1, "No", "No", 0, "Yes", "No", "Fiber optic", "No", "No", "No", "No", "No", "No", "Month-to-month", "Yes", "Electronic check", 70.70, "151.65", "Yes"),
+    ("A1", "Male", 1, "No", "No", None, "Yes", "No", "Fiber optic", "No", "No", "No", "No", "No", "No", "Month-to-month", "Yes", "Electronic check", 80.0, "", "No"),
+    ("A2", " Female", 0, "Yes", "Yes ", 9, "Yes", "Yes", "Fiber optic ", "No", "Yes", "No", " No", "Yes", "Yes", "Month-to-month", "Yes", "Mailed check", 90.0, "800.00", "Yes"),
+    ("A3", "Female", 0, "No", "No", 24, "Yes", "No", "DSL", "Yes", "Yes", "Yes", "Yes", "No", "No", "Three year", "No", "Electronic check", 60.0, "1500.00", "No"),
+    ("A4", "Male", 0, "No", "No", 0, "No", "No phone service", "DSL", "No", "No", "No", "No", "No", "No", "Two year", "No", "Mailed check", 25.0, " ", "No"),
 ]
 
 
@@ -88,17 +87,20 @@ def _fixture_extracts(spark):
     return spark.createDataFrame([tuple(r[f.name] for f in SUBSCRIBER_EXTRACTS.fields) for r in rows], SUBSCRIBER_EXTRACTS)
 
 
-def test_engineered_features_on_the_five_row_fixture(spark):
+def test_engineered_features_of_odd_subscribers(spark):
     base = features.feature_base(_fixture_extracts(spark)).orderBy("customerID").collect()
-    assert [r["service_count"] for r in base] == [1, 4, 4, 8, 1]
-    assert [r["no_sticky_count"] for r in base] == [3, 1, 4, 0, 4]
-    assert base[0]["charges_per_tenure"] == pytest.approx(14.925)
-    assert [r["is_new_customer"] for r in base[:2]] == [1, 0]
-    assert [r["high_value_flag"] for r in (base[0], base[4])] == [0, 1]
-    assert [r["charge_risk_score"] for r in base] == pytest.approx([14.925, 0, 17.95, 0, 70.7])
-    assert [r["fiber_unprotected"] for r in base] == [0, 0, 1, 0, 1]
-    assert [r["overloaded_monthly"] for r in base] == [0, 0, 1, 0, 0]
-    assert base[2]["total_charges"] is None and base[2]["total_charges_ratio"] == 0.0
+    column = lambda name: [r[name] for r in base]
+    assert column("service_count") == [1, 5, 5, 0]
+    assert column("no_sticky_count") == [4, 3, 0, 4]
+    assert column("repaired") == [False, False, False, True]
+    assert column("total_charges") == [None, 800.0, 1500.0, 25.0]
+    assert column("charges_per_tenure") == [None, 9.0, 2.4, 25.0]
+    assert column("charge_risk_score") == [None, 9.0, 0.0, 0.0]
+    assert column("total_charges_ratio") == [None, pytest.approx(800 / 811), pytest.approx(1500 / 1441), 25.0]
+    assert column("fiber_unprotected") == [1, 1, 0, 0]
+    assert column("highest_risk") == [0, 1, 0, 0]  # an unknown tenure isn't an early one
+    assert column("overloaded_monthly") == [0, 1, 0, 0]
+    assert column("echeck_monthly") == [1, 0, 0, 0]
 
 
 def test_encoder_state_roundtrip_and_finite(spark, tmp_path):
@@ -108,7 +110,7 @@ def test_encoder_state_roundtrip_and_finite(spark, tmp_path):
     again = features.EncoderState.load(spark, str(tmp_path / "enc"))
     assert again == state
     long = features.encode_long(base, again).collect()
-    assert len(long) == 5 * len(state.feature_names())
+    assert len(long) == len(FIXTURE) * len(state.feature_names())
     assert all(r["value"] is not None and math.isfinite(r["value"]) for r in long)
 
 

@@ -1,7 +1,7 @@
 """Newest row per key.
 
 ``groupBy(key).agg(max(struct(order..., rest...)))`` keeps the newest row per key with
-a hash aggregate: the partial aggregate runs map-side, so a key that holds a large
+a sort aggregate: the partial aggregate runs map-side, so a key that holds a large
 share of all rows (a monitoring account in a request log, say) is collapsed before the
 shuffle instead of being sorted in one task, as a ``row_number`` window would do.
 """

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm.stored import stored
-from retentio.llm.tokens import Encoder, default_tokenizer
+from retentio.llm.tokens import default_tokenizer, shared_encoder
 
 OPEN_WINDOWS = 64
 #: Partitions whose open windows are merged by one task.
@@ -59,7 +59,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFra
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, windows = Encoder(tokenizer), Windows(size, OPEN_WINDOWS)
+        encode, windows = shared_encoder(tokenizer), Windows(size, OPEN_WINDOWS)
         partition, closed = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []

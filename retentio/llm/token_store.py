@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retentio.llm.stored import new_folder, stored
-from retentio.llm.tokens import Encoder, default_tokenizer
+from retentio.llm.tokens import default_tokenizer, shared_encoder
 
 SAMPLED_ONES = 256
 MAGIC = 0x31534B4F54  # "TOKS1"
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer)
+        encode = shared_encoder(tokenizer)
         width = 2 if encode.tokenizer.get_vocab_size() <= 1 << 16 else 4
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,12 @@ def default_tokenizer() -> str:
     return (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text(encoding="utf-8")
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that words learnt in one serve the next."""
+    return Encoder(definition)
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
@@ -50,7 +57,7 @@ class Encoder:
         first, *words = text.split(" ")
         if not first or first[-1:].isspace():
             return self._by_pieces(text)
-        missing = {w for w in words if w not in known}
+        missing = set(words).difference(known)
         if missing:
             back = {w: older[w] for w in missing if w in older}
             known.update(back)
@@ -58,7 +65,7 @@ class Encoder:
             if not all(w and not w[0].isspace() and not w[-1].isspace() for w in missing):
                 return self._by_pieces(text)
             self._learn(missing)
-        return self._ids([first])[0] + b"".join([known[w] for w in words])
+        return self._ids([first])[0] + b"".join(map(known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; one that ends in a mark after a letter or digit is encoded without it."""

@@ -14,10 +14,11 @@ from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words kept per Python worker: at most about 150 MB.
 CACHED_PIECES = 700_000
-MARKS = ".,;:!?"
+LETTERS = re.compile(r"[^\W\d_]*")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -42,46 +43,59 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(definition)
+        #: The same vocabulary for runs of letters, which need not be split.
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         #: Ids of a word after a space.  Only words without white space at their ends get in, so
         #: a text whose words are all known has no two white-space characters in a row.
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.marks = dict(zip(MARKS, self._ids(list(MARKS)), strict=True))
+        self.tails: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
         if len(self.words) > CACHED_PIECES // 2:  # frequent words come back from the older half
-            self.older, self.words = self.words, {}
-        known, older = self.words, self.older
+            self.older, self.words, self.tails = self.words, {}, {}
         first, *words = text.split(" ")
         if not first or first[-1:].isspace():
             return self._by_pieces(text)
-        missing = set(words).difference(known)
-        if missing:
-            back = {w: older[w] for w in missing if w in older}
-            known.update(back)
-            missing.difference_update(back)
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            missing = {w for w, known in zip(words, ids, strict=True) if known is None}
             if not all(w and not w[0].isspace() and not w[-1].isspace() for w in missing):
                 return self._by_pieces(text)
             self._learn(missing)
-        return self._ids([first])[0] + b"".join(map(known.__getitem__, words))
+            ids = [self.words[w] if known is None else known for w, known in zip(words, ids, strict=True)]
+        return _ids(self.tokenizer, [first])[0] + b"".join(ids)
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; one that ends in a mark after a letter or digit is encoded without it."""
-        known = self.words
-        stems = {w: w[:-1] for w in words if w[-1] in self.marks and w[-2:-1].isalnum()}
-        known.update({x: self.older[x] for x in stems.values() if x in self.older})
-        new = [w for w in {stems.get(w, w) for w in words} if w not in known]
-        known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        known.update({w: known[stem] + self.marks[w[-1]] for w, stem in stems.items()})
+        """Encode new words: the letters that a word begins with and the rest are always apart."""
+        known, older, tails = self.words, self.older, self.tails
+        cut = []
+        for w in words:
+            if w in older:
+                known[w] = older[w]
+            elif w.isalpha():
+                cut.append((w, w, ""))
+            else:
+                stem = LETTERS.match(w)[0]
+                cut.append((w, stem, w[len(stem) :]) if stem.isalpha() else (w, "", " " + w))
+        stems = list({stem for _, stem, _ in cut if stem and stem not in known})
+        known.update(zip(stems, _ids(self.letters, [" " + x for x in stems]), strict=True))
+        new = list({tail for *_, tail in cut if tail and tail not in tails})
+        tails.update(zip(new, _ids(self.tokenizer, new), strict=True))
+        for w, stem, tail in cut:
+            if tail:
+                known[w] = known[stem] + tails[tail] if stem else tails[tail]
 
     def _by_pieces(self, text: str) -> bytes:
         """For texts with white space in a row or at an end: only single spaces between words part them."""
         first, *rest = SINGLE_SPACE.split(text)
         distinct = list(set(rest))
-        ids = dict(zip(distinct, self._ids([" " + p for p in distinct]), strict=True))
-        return self._ids([first])[0] + b"".join([ids[p] for p in rest])
+        ids = dict(zip(distinct, _ids(self.tokenizer, [" " + p for p in distinct]), strict=True))
+        return _ids(self.tokenizer, [first])[0] + b"".join([ids[p] for p in rest])
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+def _ids(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
+    return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]

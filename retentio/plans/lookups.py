@@ -2,8 +2,8 @@
 
 These are the table forms of the interactive endpoints: instead of one id per call they
 answer every logged request at once, joining the request log to the current subscriber
-table on the normalised id (a shuffle join on customerID; the request side is reduced
-to distinct requests first with a map-side combine).
+table on the normalised id.  The request side is reduced to distinct requests first with a
+map-side combine; requests about very frequent ids are joined without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, normalise_id, risk_tier
+from ..operators.skew import frequent_keys, join_unique
 from ..sources.tables import Tables
 from .policy import LATEST_SCORES_SQL, OFFER_SQL, best_offer, latest_scores
 from .subscribers import CURRENT_SQL, WS_SQL, current_subscribers
@@ -25,6 +26,12 @@ def distinct_requests(score_log: DataFrame, channels: list[str]) -> DataFrame:
     return rows.dropDuplicates(["request_id"])
 
 
+def frequent_askers(score_log: DataFrame) -> list[str]:
+    """Customers with a large share of the lookup requests, such as a monitoring account."""
+    rows = score_log.where(F.col("channel").isin(*LOOKUP_CHANNELS))
+    return frequent_keys(rows.select(normalise_id("customerID").alias("customerID")), "customerID")
+
+
 def known_ids(extracts: DataFrame) -> DataFrame:
     return extracts.select("customerID").distinct().withColumn("_known", F.lit(True))
 
@@ -35,7 +42,7 @@ def churn_risk_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = distinct_requests(t.score_log, LOOKUP_CHANNELS).select(
         "request_id", normalise_id("customerID").alias("customerID"), nan_to_null("churn_probability").alias("p")
     )
-    j = req.join(known_ids(t.extracts), "customerID", "left")
+    j = join_unique(req, known_ids(t.extracts), "customerID", frequent_askers(t.score_log))
     found = F.col("_known").isNotNull()
     p = F.when(found, F.col("p"))
     return j.select(
@@ -55,7 +62,7 @@ def customer_policy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id", normalise_id("customerID").alias("customerID"), nan_to_null("churn_probability").alias("churn_probability")
     )
     cur = current_subscribers(t.extracts, ["MonthlyCharges", "tenure"]).select("customerID", "MonthlyCharges", "tenure", F.lit(True).alias("_found"))
-    j = req.join(cur, "customerID", "left").withColumn("risk_tier", risk_tier("churn_probability"))
+    j = join_unique(req, cur, "customerID", frequent_askers(t.score_log)).withColumn("risk_tier", risk_tier("churn_probability"))
     best = best_offer(j, t.policies, key="request_id")
     found = F.col("_found").isNotNull()
     return best.select(

@@ -21,7 +21,6 @@ from ..operators.latest import attach_scalars
 from ..session import work_dir
 from ..sources.tables import Tables
 from ..sources.versioned import write_next
-from . import drift as drift_jobs
 from . import information as info
 from .evaluation import F1_GRID, best_macro_f1, grid_sweep, segment_of
 from .features import encode_long, encode_wide, feature_base, fit_encoder, lineage_pairs
@@ -180,34 +179,6 @@ def feature_diagnostics_run(spark: SparkSession, tables_dir: str, report_path: s
     return write_next(out, report_path or work_dir(spark, "feature_diagnostics"))
 
 
-def drift_monitoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, model_version: str = drift_jobs.MONITORED_MODEL,
-                         reference_month: str = drift_jobs.REFERENCE_MONTH, current_month: str = drift_jobs.CURRENT_MONTH,
-                         refit_draws: int = 10) -> DataFrame:
-    """Drift, quality and performance tables for two snapshots, the retrain decision and a refit if due."""
-    out_dir = out_dir or work_dir(spark, "monitoring")
-    t = Tables(spark, tables_dir)
-    snaps = drift_jobs.snapshots(t, reference_month, current_month).persist(StorageLevel.MEMORY_AND_DISK)
-    numeric = drift_jobs.numeric_drift_table(snaps, drift_jobs.NUMERIC_MONITORED)
-    with_pred = drift_jobs._with_prediction(t, snaps, reference_month, current_month, model_version)
-    categorical = drift_jobs.categorical_drift_table(with_pred, drift_jobs.CATEGORICAL_MONITORED + ["churn", "prediction"])
-    quality = drift_jobs.snapshot_quality_table(drift_jobs._quality_snapshots(t, reference_month, current_month))
-    perf = drift_jobs.performance_table(t, reference_month, current_month)
-    for name, df in (("numeric_drift", numeric), ("categorical_drift", categorical), ("quality", quality), ("performance", perf)):
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    numeric, categorical, perf = (spark.read.parquet(f"{out_dir}/{n}") for n in ("numeric_drift", "categorical_drift", "performance"))
-    decision = drift_jobs.drift_decision_table(numeric, categorical)
-    retrain = drift_jobs.retrain_decision_table(decision, perf, model_version, 0.03)
-    row = attach_scalars(decision.select("n_drifted", "share"), retrain)
-    if row.first()["retrain"]:
-        from .training import FittedChurnModel, fit_model, search
-
-        current = snaps.where(F.col("side") == "current")
-        base = feature_base(t.extracts).join(current.select("customerID"), "customerID")
-        _, best = search(base, "random_forest", refit_draws)
-        fit_model(base, "random_forest", best).save(spark, f"{out_dir}/refit_model")
-    return row.select("n_drifted", "share", "dataset_drift", "reference_auc", "current_auc", "performance_drop", "retrain", "reasons")
-
-
 # ---------------------------------------------------------------------------------------
 # Hill climbing and feature-set masks
 

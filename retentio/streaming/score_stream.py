@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, normalise_id, risk_tier, usable_score
+from ..operators.skew import frequent_keys, join_unique
 from ..plans.policy import best_offer
 from ..plans.subscribers import current_subscribers
 from ..session import work_dir
 from ..sources.tables import SCORE_LOG, read_table, table_path
-from ..sources.versioned import is_directory, read_all, read_latest, write_version
-
-# Latest arrival of a score after its event time that the hourly counts still accept.
-LATENESS = "11 days"
+from ..sources.versioned import is_directory, read_all, read_latest, read_version, write_version
 
 
 def score_log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,6 +59,10 @@ def _new_requests(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     return rows
 
 
+def _frequent(batch: DataFrame) -> list[str]:
+    return frequent_keys(batch.select(normalise_id("customerID").alias("customerID")), "customerID")
+
+
 def score_log_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """De-duplicated request table from the score log read as a stream; restart-safe."""
     table, ckpt = _dirs(spark, "score_requests", tables_dir, out_dir)
@@ -69,7 +71,7 @@ def score_log_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = _new_requests(batch, table, batch_id)
         rows = rows.withColumn("customerID", normalise_id("customerID")).withColumn("churn_probability", nan_to_null("churn_probability"))
-        rows = rows.join(known, "customerID", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+        rows = join_unique(rows, known, "customerID", _frequent(batch)).withColumn("known", F.coalesce("known", F.lit(False)))
         cols = ["request_id", "customerID", "model_version", "churn_probability", "threshold", "channel", "scored_at", "received_at", "latency_ms", "known"]
         write_version(rows.select(*cols), table, batch_id)
 
@@ -93,23 +95,29 @@ def streaming_latest_scores(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_latest(spark, table).drop("v")
 
 
-def streaming_risk_tier_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, lateness: str = LATENESS) -> DataFrame:
-    """Hourly request counts by version and risk tier, updated as late rows arrive."""
+def streaming_risk_tier_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly request counts by version and risk tier; a row counts however late it arrives.
+
+    Each batch commits its new requests, then its share of the counts.  The shares add up to the
+    result, so no batch writes the counts of earlier ones again.
+    """
     table, ckpt = _dirs(spark, "risk_tier_counts", tables_dir, out_dir)
-    s = score_log_stream(spark, tables_dir).withWatermark("scored_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    requests = f"{table}_requests"
     p = F.col("churn_probability")
     tier = F.when(~usable_score(p), "unknown").otherwise(risk_tier(p))
-    agg = s.groupBy(F.window("scored_at", "1 hour"), "model_version", tier.alias("risk_tier")).agg(
-        F.count("*").alias("n_requests"), F.avg(F.when(usable_score(p), p)).alias("mean_probability")
-    )
+    keys = ["window_start", "window_end", "model_version", "risk_tier"]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "model_version",
-                           "risk_tier", "n_requests", "mean_probability")
-        write_version(out, table, batch_id)
+        rows = _new_requests(batch, requests, batch_id).where(F.col("scored_at").isNotNull())
+        write_version(rows.select("request_id", "scored_at", "model_version", nan_to_null(p).alias("churn_probability")), requests, batch_id)
+        hour = F.window("scored_at", "1 hour")
+        rows = read_version(spark, requests, batch_id).select(hour.alias("w"), "model_version", tier.alias("risk_tier"), p)
+        rows = rows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "model_version", "risk_tier", p)
+        write_version(rows.groupBy(*keys).agg(F.count("*").alias("n"), F.count(p).alias("n_scored"), F.sum(p).alias("total")), table, batch_id)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(each), ckpt)
-    return read_latest(spark, table).drop("v")
+    _run(score_log_stream(spark, tables_dir).writeStream.foreachBatch(each), ckpt)
+    mean = F.try_divide(F.sum("total"), F.sum("n_scored"))
+    return read_all(spark, table).groupBy(*keys).agg(F.sum("n").alias("n_requests"), mean.alias("mean_probability"))
 
 
 def streaming_policy_decisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None, version_prefix: str = "churn-gbt-") -> DataFrame:
@@ -121,7 +129,8 @@ def streaming_policy_decisions(spark: SparkSession, tables_dir: str, out_dir: st
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = _new_requests(batch, table, batch_id).withColumn("customerID", normalise_id("customerID"))
-        rows = rows.select("request_id", "customerID", "model_version", "churn_probability").join(cur, "customerID", "inner")
+        rows = rows.select("request_id", "customerID", "model_version", "churn_probability")
+        rows = join_unique(rows, cur, "customerID", _frequent(batch), "inner")
         rows = rows.withColumn("risk_tier", risk_tier("churn_probability"))
         best = best_offer(rows, policies, key="request_id")
         write_version(best.select("request_id", "customerID", "model_version", "churn_probability", "risk_tier", "policy_id", "cost", "roi"), table, batch_id)

@@ -203,7 +203,8 @@ def _estimator(kind: str, params: dict, n_features: int, seed: int):
     p.update(params or {})
     if kind == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol="churn", weightCol="_w", seed=seed, numTrees=int(p["numTrees"]),
-                                      maxDepth=int(p["maxDepth"]), minInstancesPerNode=int(p["minInstancesPerNode"]), maxMemoryInMB=FOREST_MEMORY_MB), p
+                                      maxDepth=int(p["maxDepth"]), minInstancesPerNode=int(p["minInstancesPerNode"]), maxMemoryInMB=FOREST_MEMORY_MB,
+                                      cacheNodeIds=True), p  # spares sending all trees to the tasks at each level
     if kind == "gradient_boosting":
         return GBTClassifier(featuresCol="features", labelCol="churn", weightCol="_w", seed=seed, maxIter=int(p["maxIter"]),
                              maxDepth=int(p["maxDepth"]), stepSize=float(p["stepSize"]), subsamplingRate=float(p["subsamplingRate"])), p

@@ -7,15 +7,12 @@ the per-feature result rows (bounded by the number of features) are ever collect
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from ..functions.columns import normalise_id, usable_score
 from ..functions.stats import f_sf
 from ..operators.latest import attach_scalars
 from ..session import work_dir

@@ -3,8 +3,8 @@
 A text is a weighted set of five-word windows: ``(1 + ln tf) * idf``.  Improved consistent
 weighted sampling draws windows so that two texts agree in one draw with a probability equal
 to their weighted Jaccard similarity.  Five draws make a band; texts that agree in one of 14
-bands are compared exactly.  A pair at the threshold of 0.8 meets with a probability of 0.996,
-one at 0.9 always.
+bands are compared exactly, unless other near copies link them already.  A pair at the threshold
+of 0.8 meets with a probability of 0.996, one at 0.9 always.
 
 The idf factor stays within 1 and 1.1.  With a wider range, the text that thousands of near
 copies share would weigh little against the few words in which they differ, and large groups
@@ -30,7 +30,7 @@ BANDS, DRAWS = 14, 5
 #: Windows share this many counters of document frequency, so the table of weights never grows.
 FREQUENCY_SLOTS = 1 << 16
 IDF_SHARE = 0.1
-#: A bucket's members are compared with the most central one of each of so many parts of the bucket.
+#: In the first round so many members of a bucket are compared with all others, and in each later round this many times more.
 LEADERS = 8
 
 
@@ -59,8 +59,7 @@ def _classes(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     present = texts.where("text is not null").select("text_key", "text")
     weights = window_weights(present)
-    links = _verified(present, _candidates(present, weights), weights, threshold)
-    labels = stored(connected_components(links).select(F.col("node").alias("text_key"), "component"), "components")
+    labels = _linked(present, weights, threshold)
     rows = texts.select("doc_id", "text_key", F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").isNotNull().alias("has_text"))
     label = F.when(F.col("has_text"), F.coalesce("component", "text_key")).otherwise(F.xxhash64("doc_id"))
     rows = stored(rows.join(labels, "text_key", "left").select("doc_id", "row_key", "has_text", label.alias("label")), "labelled")
@@ -140,8 +139,8 @@ def _band_keys(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> tu
     return texts, keys
 
 
-def _candidates(texts: DataFrame, factors: np.ndarray) -> DataFrame:
-    """Pairs (a, b) of text keys, a < b, that share a bucket and of which one leads a part of it."""
+def _members(texts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """(bucket, text_key, central): the texts of every bucket that holds more than one."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,11 +156,42 @@ def _candidates(texts: DataFrame, factors: np.ndarray) -> DataFrame:
     members = stored(buckets.join(sizes, "bucket"), "members")
     # The text in the fullest buckets is closest to what a group of copies has in common.
     central = stored(members.groupBy("text_key").agg(F.sum("size").alias("central")), "central")
-    part = F.pmod(F.xxhash64("text_key", "bucket"), F.lit(LEADERS))
-    leaders = members.join(central, "text_key").groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "text_key")).alias("best"))
-    leaders = stored(leaders.select("bucket", F.col("best.text_key").alias("leader")), "leaders")
-    pairs = members.join(leaders, "bucket").where("text_key <> leader")
-    return stored(pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct(), "pairs")
+    return members.join(central, "text_key").select("bucket", "text_key", "central")
+
+
+def _linked(texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
+    """(text_key, component) of all texts that near copies link.
+
+    In each round some members of a bucket, its leaders, are compared with all members of other
+    components and then leave the bucket.  Members of its largest component need not lead.  The
+    rounds end when each bucket holds one component, so every two texts that share a bucket have
+    been compared or are linked.  A large group of copies becomes one component in the first
+    round and is never compared pair by pair.
+    """
+    members = stored(_members(texts, factors).withColumn("component", F.col("text_key")), "members")
+    links = compared = texts.sparkSession.createDataFrame([], "a long, b long")
+    labels = texts.sparkSession.createDataFrame([], "text_key long, component long")
+    most = LEADERS
+    while True:
+        parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size")).where("size > largest.n")
+        mixed = stored(mixed.select("bucket", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.n")).alias("others")), "mixed-buckets")
+        if mixed.isEmpty():
+            return labels
+        members = stored(members.join(mixed, "bucket"), "members")
+        part = F.when(F.col("others") <= most, F.col("text_key")).otherwise(F.pmod(F.xxhash64("text_key", "bucket"), F.lit(most)))
+        leaders = members.where("component <> largest").groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "text_key", "component")).alias("best"))
+        leaders = stored(leaders.select("bucket", F.col("best.text_key").alias("leader"), F.col("best.component").alias("led")), "leaders")
+        pairs = members.join(leaders, "bucket").where("component <> led")
+        pairs = pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct()
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.union(pairs)
+        links = links.union(stored(_verified(texts, pairs, factors, threshold), "near-copies"))
+        labels = stored(connected_components(links).select(F.col("node").alias("text_key"), "component"), "components")
+        waiting = members.select("bucket", "text_key", "central").join(leaders.select("bucket", F.col("leader").alias("text_key")), ["bucket", "text_key"], "left_anti")
+        members = waiting.join(labels, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+        members = stored(members, "members")
+        most *= LEADERS
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:

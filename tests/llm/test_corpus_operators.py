@@ -84,6 +84,21 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
+def test_pairs_are_found_within_a_family_of_similar_texts(spark):
+    """Each text has one near copy; all others resemble it just too little, but share its buckets."""
+    base, texts = sentence(1, 240).split(), []
+    for i in range(40):
+        at = random.Random(1600 + i).sample(range(5, 235, 5), 6)
+        for own in (at[2:4], at[4:]):
+            words = list(base)
+            for j in (*at[:2], *own):
+                words[j] = f"new{i}x{j}"
+            texts.append(" ".join(words))
+    assert all((plain_similarity(texts[i], texts[j]) > 0.8) == (i // 2 == j // 2) for i in range(80) for j in range(i))
+    found = near_duplicates.near_duplicate_classes(table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_leaks_are_found_also_with_other_values(spark):
     item = "Every week the farmer Anna sells 12 kg of apples to Bert , and Anna keeps 3 kg of pears for the winter market"
     changed = item.replace("Anna", "Olga").replace("12", "40").replace("Bert", "Ivan")

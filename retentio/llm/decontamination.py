@@ -3,7 +3,8 @@
 Each text becomes a template: numbers, names and units of measure are replaced by placeholders.
 Windows of eight template words of the benchmark are joined with those of the documents.  Where
 a document lines up with an item, the changed values must map consistently: a name that the item
-uses twice has to be replaced by one other name twice.
+uses twice has to be replaced by one other name twice.  Windows made mostly of such values, as in
+sums and tables, say little without them and must agree in the values too.
 
 A bitmap of fixed size holds the benchmark's windows and spares the join nearly all windows of
 the documents; the join itself stays exact, however large the benchmark is.
@@ -55,7 +56,9 @@ def template(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     unit = np.zeros(len(number), bool)
     unit[1:] = number[:-1] & np.isin(block.hashes[1:], _unit_hashes())
     codes = np.select([number, name, unit], [NUMBER, NAME, UNIT], block.hashes)
-    values = np.where(number | name | unit, block.hashes | np.uint64(1), np.uint64(0))
+    whole = np.where(joined, mix(block.hashes), block.hashes)
+    whole[~joined] = np.add.reduceat(whole, np.flatnonzero(~joined))
+    values = np.where(number | name | unit, whole | np.uint64(1), np.uint64(0))
     kept = np.concatenate(([0], np.cumsum(~joined)))
     return codes[~joined], values[~joined], kept[block.bounds]
 
@@ -73,6 +76,9 @@ def _template_windows(texts: DataFrame, key: str, bitmap: np.ndarray | None = No
             for block in scan(batch.column(1).to_pylist()):
                 codes, values, bounds = template(block)
                 found, owner, start = windows(mix(codes), bounds, WINDOW)
+                n_values = np.concatenate(([0], np.cumsum(values != 0)))
+                crowded = n_values[np.minimum(start + WINDOW, bounds[owner + 1])] - n_values[start] > WINDOW // 2
+                found = np.where(crowded, windows(mix(codes + mix(values)), bounds, WINDOW)[0], found)
                 if bitmap is not None:
                     slot = found % np.uint64(BITMAP_SLOTS)
                     passed = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -103,7 +109,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts match nothing.  An item of fewer than eight words only matches a text of just its words.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    items = stored(_template_windows(items, "item_id").where(f"size(filter(slots, x -> x <> 0)) <= {WINDOW // 2}"), "item-windows")
+    items = stored(_template_windows(items, "item_id"), "item-windows")
     used = items.select(F.pmod("window", F.lit(BITMAP_SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()
     bits = np.zeros(BITMAP_SLOTS, np.uint8)
     bits[used] = 1

@@ -112,6 +112,19 @@ def test_leaks_are_found_also_with_other_values(spark):
     assert decontamination.benchmark_leaks(docs.limit(0), bench).count() == 0 == decontamination.benchmark_leaks(docs, bench.limit(0)).count()
 
 
+def leaked_ids(docs, item):
+    leaks = decontamination.benchmark_leaks(docs, docs.sparkSession.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r["doc_id"] for r in docs.select("doc_id", F.xxhash64("doc_id", "text").alias("hash")).join(leaks, F.col("hash") == leaks["row_key"]).collect()}
+
+
+def test_items_made_of_numbers_are_found_by_their_values(spark):
+    item = "12 + 30 = 42 , 7.50 + 8.25 = 15.75 , 3 dollars 50 cents and 2 euros , 81 / 9 = 9 , 6 * 7 = 42"
+    fill = sentence(5, 30)
+    others = [item.replace("12", "13").replace("30", "31").replace("9", "8").replace("50", "60").replace("6", "5").replace("2 e", "4 e"), sentence(6, 30)]
+    docs = table(spark, [(i, f"{fill}. {t}. {fill}", "en", "a") for i, t in enumerate([item, *others])])
+    assert leaked_ids(docs, item) == {0}
+
+
 def test_changed_names_must_follow_one_mapping(spark):
     item = "when Anna calls then Anna waits until Anna hears that Anna wins and then Anna sleeps"
     names = ["Olga", "Ivan", "Dora", "Emil", "Rosa"]

@@ -6,6 +6,8 @@ a document lines up with an item, the changed values must map consistently: a na
 uses twice has to be replaced by one other name twice.  Windows made mostly of such values, as in
 sums and tables, say little without them and must agree in the values too.
 
+A capitalised word that opens a sentence may be a name or not, so windows are cut for both readings.
+
 A bitmap of fixed size holds the benchmark's windows and spares the join nearly all windows of
 the documents; the join itself stays exact, however large the benchmark is.
 """
@@ -36,11 +38,12 @@ UNITS = """
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (1, 2, 3))
 
 
-def template(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code and slot value (0: an ordinary word) of each word, and each text's first word.
+def template(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template code, slot value (0: an ordinary word) and value as a possible name of each word, and each text's first word.
 
     A number with a decimal point or thousands separators is one word.  A name is a word with a
-    capital letter that doesn't begin a sentence; all other words count without case.
+    capital letter that doesn't begin a sentence; one that does is a possible name.  All other words
+    count without case.
     """
     _, digit, upper, _ = characters()
     at = np.minimum(block.points, LAST)
@@ -52,7 +55,8 @@ def template(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens = np.isin(block.points[after_space], [ord(c) for c in '.!?:\n"'])
     opens |= np.isin(np.arange(len(number)), block.bounds[:-1])
     second = np.minimum(block.starts + 1, block.ends - 1)
-    name = upper[at[block.starts]] & ~upper[at[second]] & ~opens
+    capital = upper[at[block.starts]] & ~upper[at[second]]
+    name = capital & ~opens
     unit = np.zeros(len(number), bool)
     unit[1:] = number[:-1] & np.isin(block.hashes[1:], _unit_hashes())
     codes = np.select([number, name, unit], [NUMBER, NAME, UNIT], block.hashes)
@@ -60,7 +64,32 @@ def template(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     whole[~joined] = np.add.reduceat(whole, np.flatnonzero(~joined))
     values = np.where(number | name | unit, whole | np.uint64(1), np.uint64(0))
     kept = np.concatenate(([0], np.cumsum(~joined)))
-    return codes[~joined], values[~joined], kept[block.bounds]
+    possible = np.where(capital & opens, whole | np.uint64(1), np.uint64(0))
+    return codes[~joined], values[~joined], possible[~joined], kept[block.bounds]
+
+
+def _readings(codes: np.ndarray, values: np.ndarray, possible: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, slot values and windows (hash, text, first word) of each reading of the possible names.
+
+    Every other possible name is read alike, so a window with two of them is cut in all four ways.
+    A window is left out where it equals that of an earlier reading.
+    """
+    turn = np.where(possible != 0, 1 + np.cumsum(possible != 0) % 2, 0)
+    count = lambda chosen, start, end: (total := np.concatenate(([0], np.cumsum(chosen))))[end] - total[start]
+    for reading in range(4):
+        named = turn & reading != 0
+        if reading and not named.any():
+            continue
+        own_codes, own_values = np.where(named, NAME, codes), np.where(named, possible, values)
+        found, owner, start = windows(mix(own_codes), bounds, WINDOW)
+        end = np.minimum(start + WINDOW, bounds[owner + 1])
+        crowded = count(own_values != 0, start, end) > WINDOW // 2
+        found = np.where(crowded, windows(mix(own_codes + mix(own_values)), bounds, WINDOW)[0], found)
+        new = np.ones(len(found), bool)
+        for kind in (1, 2):
+            if reading & kind:
+                new &= count(turn == kind, start, end) > 0
+        yield reading, own_values, found[new], owner[new], start[new]
 
 
 def _unit_hashes() -> np.ndarray:
@@ -68,37 +97,38 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _template_windows(texts: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """(key, window, at, slots, n_words): every window, or those that a bitmap lets through."""
+    """(key, window, at, slots, n_words, opened): every window, or those that a bitmap lets through.
+
+    ``opened``: a word that opens a sentence is read as a name.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0)
             for block in scan(batch.column(1).to_pylist()):
-                codes, values, bounds = template(block)
-                found, owner, start = windows(mix(codes), bounds, WINDOW)
-                n_values = np.concatenate(([0], np.cumsum(values != 0)))
-                crowded = n_values[np.minimum(start + WINDOW, bounds[owner + 1])] - n_values[start] > WINDOW // 2
-                found = np.where(crowded, windows(mix(codes + mix(values)), bounds, WINDOW)[0], found)
-                if bitmap is not None:
-                    slot = found % np.uint64(BITMAP_SLOTS)
-                    passed = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    found, owner, start = found[passed], owner[passed], start[passed]
-                if not len(found):
-                    continue
-                slots = np.concatenate((values, np.zeros(WINDOW, np.uint64)))[start[:, None] + np.arange(WINDOW)]
-                slots[start[:, None] + np.arange(WINDOW) >= bounds[owner + 1][:, None]] = 0
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        keys.take(pa.array(owner + block.first)),
-                        pa.array(found.view(np.int64)),
-                        pa.array(start - bounds[owner]),
-                        pa.ListArray.from_arrays(np.arange(0, len(found) * WINDOW + 1, WINDOW, dtype=np.int32), slots.ravel().view(np.int64)),
-                        pa.array(np.diff(bounds)[owner]),
-                    ],
-                    ["key", "window", "at", "slots", "n_words"],
-                )
-
-    return texts.select(key, "text").where("text is not null").mapInArrow(cut, f"{key} long, window long, at long, slots array<long>, n_words long")
+                codes, plain_values, possible, bounds = template(block)
+                for reading, values, found, owner, start in _readings(codes, plain_values, possible, bounds):
+                    if bitmap is not None:
+                        slot = found % np.uint64(BITMAP_SLOTS)
+                        passed = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                        found, owner, start = found[passed], owner[passed], start[passed]
+                    if not len(found):
+                        continue
+                    slots = np.concatenate((values, np.zeros(WINDOW, np.uint64)))[start[:, None] + np.arange(WINDOW)]
+                    slots[start[:, None] + np.arange(WINDOW) >= bounds[owner + 1][:, None]] = 0
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            keys.take(pa.array(owner + block.first)),
+                            pa.array(found.view(np.int64)),
+                            pa.array(start - bounds[owner]),
+                            pa.ListArray.from_arrays(np.arange(0, len(found) * WINDOW + 1, WINDOW, dtype=np.int32), slots.ravel().view(np.int64)),
+                            pa.array(np.diff(bounds)[owner]),
+                            pa.array(np.full(len(found), reading > 0)),
+                        ],
+                        ["key", "window", "at", "slots", "n_words", "opened"],
+                    )
+
+    return texts.select(key, "text").where("text is not null").mapInArrow(cut, f"{key} long, window long, at long, slots array<long>, n_words long, opened boolean")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -115,13 +145,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits[used] = 1
     bitmap = np.packbits(bits, bitorder="little")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    found = _template_windows(rows, "row_key", bitmap).select("row_key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
+    found = _template_windows(rows, "row_key", bitmap).select("row_key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"), F.col("opened").alias("doc_opened"))
     found = found.distinct().join(items, "window")  # repeated rows hold the same windows
     # A passage keeps its distance from the item's words, so each occurrence is judged by itself.
+    # It is judged without the words that may be names and once more with them, so they can only add leaks.
+    judged = F.explode(F.when(F.col("opened") | F.col("doc_opened"), F.array(F.lit(True))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("wide")
     occurrence = ["row_key", "item_id", (F.col("doc_at") - F.col("at")).alias("shift")]
     pairs = F.expr("filter(arrays_zip(slots, doc_slots), x -> x.slots <> 0)")
-    found = stored(found.select(*occurrence, "at", "n_words", pairs.alias("pairs")), "matches")
-    occurrence = ["row_key", "item_id", "shift"]
+    found = found.select(*occurrence, judged, "at", "n_words", pairs.alias("pairs"))
+    occurrence = ["row_key", "item_id", "shift", "wide"]
+    # Of several readings that match in one place, that with the fewest names counts.
+    found = found.groupBy(*occurrence, "at", "n_words").agg(F.min(F.struct(F.size("pairs").alias("n"), "pairs")).alias("best"))
+    found = stored(found.select(*occurrence, "at", "n_words", "best.pairs"), "matches")
     mapped = found.select(*occurrence, F.explode("pairs").alias("pair")).groupBy(*occurrence, "pair").count()
     mapped = mapped.groupBy(*occurrence, "pair.slots").agg(F.max("count").alias("main"), F.sum("count").alias("n"), F.max(F.expr("int(pair.slots <> pair.doc_slots)")).alias("changed"))
     mapped = mapped.groupBy(*occurrence).agg((F.sum("main") / F.sum("n")).alias("consistent"), F.sum("changed").alias("changed"))

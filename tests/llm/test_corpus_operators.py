@@ -125,6 +125,13 @@ def test_items_made_of_numbers_are_found_by_their_values(spark):
     assert leaked_ids(docs, item) == {0}
 
 
+def test_changed_names_that_open_sentences_are_found(spark):
+    item = "Anna has 5 red apples. Anna gives 2 to Ben. Ben eats one at home. Anna buys 3 more pears. How many are left?"
+    changed = item.replace("Anna", "Tom").replace("Ben", "Max").replace("5", "7")
+    fill = sentence(5, 30)
+    assert leaked_ids(table(spark, [(i, f"{fill}. {t} {fill}", "en", "a") for i, t in enumerate([item, changed, fill])]), item) == {0, 1}
+
+
 def test_changed_names_must_follow_one_mapping(spark):
     item = "when Anna calls then Anna waits until Anna hears that Anna wins and then Anna sleeps"
     names = ["Olga", "Ivan", "Dora", "Emil", "Rosa"]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: A block ends with the text that brings it to so many bytes.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 

@@ -33,6 +33,8 @@ COVERED = 80
 NO_LANGUAGE = "und"
 #: Bits of the map of frequent phrases (8 MB).
 MAP_BITS = 1 << 26
+#: Carries the place of a phrase in the map on to the phrase with one word more.
+STEP = 1_000_003
 #: A tile is so many numbers wide and high, and dense from so many pairs on.
 TILE = 1 << 10
 DENSE = 1 << 16
@@ -41,29 +43,30 @@ BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 SPACES = np.isin(np.arange(256), list(b" \t"))
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(left, right, count) of the distinct pairs, and the number of each given pair among them.
+def count_pairs(left: np.ndarray, right: np.ndarray, numbered: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(left, right, count) of the distinct pairs and, if ``numbered``, the number of each given pair among them.
 
     Frequent items should have low numbers, so that few tiles hold most pairs.
     """
-    tile = (left // TILE).astype(np.int64) * (1 << 32) + right // TILE
-    tiles, tile, sizes = np.unique(tile, return_inverse=True, return_counts=True)
-    number = np.empty(len(left), np.int64)
+    across = int(right.max(initial=0)) // TILE + 1
+    tile = left // TILE * across + right // TILE
+    sizes = np.bincount(tile)
+    number = np.empty(len(left), np.int32)
     parts, done = [], 0
     for t in np.flatnonzero(sizes >= DENSE):
         inside = np.flatnonzero(tile == t)
-        cell = (left[inside] % TILE) * TILE + right[inside] % TILE
+        cell = left[inside] % TILE * TILE + right[inside] % TILE
         counts = np.bincount(cell, minlength=TILE * TILE)
         used = np.flatnonzero(counts)
-        place = np.zeros(TILE * TILE, np.int64)
+        place = np.zeros(TILE * TILE, np.int32)
         place[used] = np.arange(done, done + len(used))
         number[inside] = place[cell]
-        corner = tiles[t]
-        parts.append((used // TILE + (corner >> 32) * TILE, used % TILE + (corner & 0xFFFFFFFF) * TILE, counts[used]))
+        parts.append((used // TILE + t // across * TILE, used % TILE + t % across * TILE, counts[used]))
         done += len(used)
     rest = np.flatnonzero(sizes[tile] < DENSE)
-    pairs, place, counts = np.unique(left[rest].astype(np.int64) << 32 | right[rest], return_inverse=True, return_counts=True)
-    number[rest] = place + done
+    pairs, *place, counts = np.unique(left[rest].astype(np.int64) << 32 | right[rest], return_inverse=numbered, return_counts=True)
+    if numbered:
+        number[rest] = place[0] + done
     parts.append((pairs >> 32, pairs & 0xFFFFFFFF, counts))
     return *(np.concatenate(p) for p in zip(*parts)), number
 
@@ -72,7 +75,7 @@ def _by_frequency(codes: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.n
     """New numbers for ``codes``, the most frequent first, -1 for those not kept; and the old number of each."""
     counts = np.bincount(codes[codes >= 0], minlength=len(kept)) * kept
     order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    rank = np.full(len(kept) + 1, -1, np.int64)  # the last place serves code -1
+    rank = np.full(len(kept) + 1, -1, np.int32)  # the last place serves code -1
     rank[order] = np.arange(len(order))
     return rank[codes], order
 
@@ -80,40 +83,43 @@ def _by_frequency(codes: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.n
 def _count_phrases(maps: list):
     """Counts of the phrases of one word more than there are ``maps`` of frequent shorter ones."""
 
-    def frequent(bits: np.ndarray, langs: pa.Array, phrases: pa.Array) -> np.ndarray:
-        starts = {lang: crc32(lang + b" ") for lang in langs.unique().to_pylist()}
-        at = np.array([crc32(p, starts[lang]) for lang, p in zip(langs.to_pylist(), phrases.to_pylist())], np.int64) % MAP_BITS
-        return bits[at >> 3] >> (at & 7) & 1 == 1
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmaps = [np.frombuffer(m.value, np.uint8) for m in maps]
         for batch in batches:
             for rows in text_blocks(batch):
-                block = find_words(rows["text"], lambda data: ~(BREAKS[data] | SPACES[data]))
-                lang = pc.cast(rows["lang"], pa.binary()).dictionary_encode()
-                piece = np.searchsorted(np.flatnonzero(BREAKS[block.data]), block.starts)
-                joined = (piece[1:] == piece[:-1]) & (block.text[1:] == block.text[:-1])
-                # A word of each language is an item of its own.
-                keys, codes, counts = np.unique(lang.indices.to_numpy()[block.text].astype(np.int64) << 32 | block.codes, return_inverse=True, return_counts=True)
-                langs = lang.dictionary.take(pa.array(keys >> 32))
-                phrases = last = block.words.take(pa.array(keys & 0xFFFFFFFF))
-                for bits in bitmaps:
-                    codes, order = _by_frequency(codes, frequent(bits, langs, phrases))
-                    langs, phrases, last = (a.take(pa.array(order)) for a in (langs, phrases, last))
-                    both = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0) & joined[: max(len(codes) - 1, 0)])
-                    left, right, counts, number = count_pairs(codes[both], codes[both + 1])
-                    codes = np.full(max(len(codes) - 1, 0), -1, np.int64)
-                    codes[both] = number
-                    langs, last = langs.take(pa.array(left)), last.take(pa.array(right))
-                    phrases = pc.binary_join_element_wise(phrases.take(pa.array(left)), last, b" ")
-                yield pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+                yield count_block(rows, bitmaps)
+
+    def count_block(rows: pa.RecordBatch, bitmaps: list[np.ndarray]) -> pa.RecordBatch:
+        block = find_words(rows["text"], lambda data: ~(BREAKS[data] | SPACES[data]))
+        langs = pc.cast(rows["lang"], pa.binary()).dictionary_encode()
+        piece = np.searchsorted(np.flatnonzero(BREAKS[block.data]), block.starts)
+        joined = (piece[1:] == piece[:-1]) & (block.text[1:] == block.text[:-1])
+        # A word of each language is an item of its own.
+        keys, codes, counts = np.unique(langs.indices.to_numpy()[block.text].astype(np.int64) << 32 | block.codes, return_inverse=True, return_counts=True)
+        lang, items = (keys >> 32).astype(np.int32), (keys & 0xFFFFFFFF).astype(np.int32)[:, None]
+        if bitmaps:
+            checks = np.array([crc32(w) for w in block.words.to_pylist()], np.int64)
+            bit = np.array([crc32(name) for name in langs.dictionary.to_pylist()], np.int64)[lang]
+            bit = (bit * STEP + checks[items[:, 0]]) % MAP_BITS
+        for level, bits in enumerate(bitmaps, 1):
+            codes, order = _by_frequency(codes, bits[bit >> 3] >> (bit & 7) & 1)
+            lang, items, bit = lang[order], items[order], bit[order]
+            joined = joined[: max(len(codes) - 1, 0)]
+            both = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0) & joined)
+            left, right, counts, number = count_pairs(codes[both], codes[both + 1], numbered=level < len(bitmaps))
+            codes = np.full(len(joined), -1, np.int32)
+            codes[both] = number
+            lang, items = lang[left], np.column_stack((items[left], items[right, -1]))
+            bit = (bit[left] * STEP + checks[items[:, -1]]) % MAP_BITS
+        phrases = pc.binary_join_element_wise(*(block.words.take(pa.array(column)) for column in items.T), b" ")
+        return pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)).cast(pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
     return count
 
 
 def _bitmap(phrases: DataFrame) -> bytes:
-    """One bit for every phrase, at a checksum of language and phrase."""
-    at = F.crc32(F.concat_ws(" ", "lang", "phrase")) % MAP_BITS + 1
+    """One bit for every phrase, at a place that follows from the checksums of its language and words."""
+    at = F.aggregate(F.split("phrase", " "), F.crc32("lang"), lambda bit, word: (bit * STEP + F.crc32(word)) % MAP_BITS) + 1
     parts = phrases.select(F.bitmap_bucket_number(at).alias("part"), F.bitmap_bit_position(at).alias("bit"))
     size = 4096
     bits = bytearray(MAP_BITS // 8)

@@ -150,7 +150,7 @@ def test_url_rules_and_reputation(spark):
     for i, url in enumerate(URLS):
         host, path, rule, verdict = plain_rule(url)
         assert (found[i]["host"], found[i]["path"], found[i]["rule"]) == (host, path, rule), url
-        assert found[i]["verdict"] == (verdict or ("block" if host.endswith("poor.org") else "allow")), url
+        assert found[i]["verdict"] == (verdict or ("block" if host == "poor.org" else "allow")), url
 
 
 def test_reputation_shrinks_small_hosts_towards_their_domain(spark):

@@ -46,13 +46,14 @@ def encoded_mi(long: DataFrame) -> DataFrame:
     return mi_counted.unionByName(info.knn_mi(knn_in))
 
 
-def select_by_mi(mi: DataFrame, threshold: float = 0.01, minimum: int = 3) -> DataFrame:
-    ranked = mi.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mi_nats").desc(), F.col("feature"))).cast("int"))
-    counts = ranked.agg(F.count("*").alias("_d"), F.count_if(F.col("mi_nats") >= threshold).alias("_k"))
-    j = attach_scalars(ranked, counts)
+def select_by_mi(mi: DataFrame, threshold: float = 0.01, minimum: int = 3, by: tuple[str, ...] = ()) -> DataFrame:
+    """(by..., feature, mi_nats, rank, selected): features at or above the threshold, else the best half."""
+    group = Window.partitionBy(*by)
+    ranked = mi.withColumn("rank", F.row_number().over(group.orderBy(F.col("mi_nats").desc(), F.col("feature"))).cast("int"))
+    ranked = ranked.withColumn("_d", F.count("*").over(group)).withColumn("_k", F.count_if(F.col("mi_nats") >= threshold).over(group))
     fallback = F.col("rank") <= F.greatest(F.lit(minimum), F.floor(F.col("_d") / 2))
     sel = F.when(F.col("_k") >= minimum, F.col("mi_nats") >= threshold).otherwise(fallback)
-    return j.select("feature", "mi_nats", "rank", sel.alias("selected"))
+    return ranked.select(*by, "feature", "mi_nats", "rank", sel.alias("selected"))
 
 
 def mi_encoded_selection(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
@@ -174,89 +175,3 @@ def feature_diagnostics_run(spark: SparkSession, tables_dir: str, report_path: s
     for p in parts[1:]:
         out = out.unionByName(p)
     return write_next(out, report_path or work_dir(spark, "feature_diagnostics"))
-
-
-# ---------------------------------------------------------------------------------------
-# Hill climbing and feature-set masks
-
-
-def _cv_macro_f1(rows: DataFrame, positions: list[int], k: int, seed: int, n_trees: int, depth: int) -> float:
-    """k-fold macro-F1 (predicted class at 0.5) of a small forest on the given feature columns."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.classification import RandomForestClassifier
-
-    from .evaluation import metric_columns
-
-    va = VectorAssembler(inputCols=[f"f{i}" for i in positions], outputCol="features")
-    vec = va.transform(rows).select("fold", F.col("churn").cast("double").alias("churn"), "features")
-
-    def one(f: int):
-        rf = RandomForestClassifier(featuresCol="features", labelCol="churn", numTrees=n_trees, maxDepth=depth, seed=seed)
-        model = rf.fit(vec.where(F.col("fold") != f))
-        pred = model.transform(vec.where(F.col("fold") == f))
-        y, p = F.col("churn"), F.col("prediction")
-        return pred.agg(F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
-                        F.count_if((y == 0) & (p == 0)).alias("tn"), F.count_if((y == 1) & (p == 0)).alias("fn")).first()
-
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        counts = list(pool.map(one, range(k)))
-    spark = rows.sparkSession
-    tab = spark.createDataFrame([tuple(int(c[n]) for n in ("tp", "fp", "tn", "fn")) for c in counts], "tp long, fp long, tn long, fn long")
-    m = metric_columns(F.col("tp"), F.col("fp"), F.col("tn"), F.col("fn"))
-    return tab.agg(F.avg(m["f1_macro"])).first()[0]
-
-
-def hill_climb(rows: DataFrame, names: list[str], order: list[str], k: int = 3, seed: int = 42, max_features: int = 30,
-               min_improvement: float = 0.001, n_trees: int = 50, depth: int = 8) -> list[tuple[int, str, float, bool]]:
-    """One pass in the given order: keep a feature when CV macro-F1 rises by at least the minimum."""
-    index = {n: i for i, n in enumerate(names)}
-    kept: list[str] = []
-    best = None
-    steps = []
-    for step, feat in enumerate(order, start=1):
-        if len(kept) >= max_features:
-            break
-        score = _cv_macro_f1(rows, [index[f] for f in kept + [feat]], k, seed, n_trees, depth)
-        keep = best is None or score >= best + min_improvement
-        if keep:
-            kept.append(feat)
-            best = score
-        steps.append((step, feat, float(score), bool(keep)))
-    return steps
-
-
-def _hill_inputs(base: DataFrame, seed: int, k: int):
-    from .training import fold_table
-
-    state = fit_encoder(base)
-    wide = encode_wide(base, state, keep=["customerID", "churn"])
-    folds = fold_table(base.select("customerID", "churn"), seed, k).select("customerID", "fold")
-    rows = wide.join(folds, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
-    long = encode_long(base, state, keep=["customerID", "churn"]).persist(StorageLevel.MEMORY_AND_DISK)
-    return state, rows, long
-
-
-def hill_climbing_selection(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """One pass over encoded features in MI order, keeping those that lift 3-fold macro-F1 enough."""
-    base = feature_base(Tables(spark, tables_dir).extracts).persist(StorageLevel.MEMORY_AND_DISK)
-    state, rows, long = _hill_inputs(base, seed, 3)
-    order = [r["feature"] for r in select_by_mi(encoded_mi(long)).orderBy("rank").collect()]
-    steps = hill_climb(rows, state.feature_names(), order, seed=seed)
-    return spark.createDataFrame(steps, "step int, feature string, cv_f1_macro double, kept boolean")
-
-
-def feature_set_masks(spark: SparkSession, tables_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
-    """Encoded features of the 'all', 'mi' and 'hill_climbing' sets, chosen on training rows only."""
-    from .training import _split_bases
-
-    _, train, _ = _split_bases(spark, tables_dir, seed)
-    state, rows, long = _hill_inputs(train, seed, 3)
-    ranked = select_by_mi(encoded_mi(long)).orderBy("rank").collect()
-    mi_set = [r["feature"] for r in ranked if r["selected"]]
-    hill = [f for _, f, _, kept in hill_climb(rows, state.feature_names(), [r["feature"] for r in ranked], seed=seed) if kept]
-    sets = {"all": state.feature_names(), "mi": mi_set, "hill_climbing": hill}
-    out = spark.createDataFrame([(s, i + 1, f) for s, fs in sets.items() for i, f in enumerate(fs)], "feature_set string, position int, feature string")
-    path = out_dir or work_dir(spark, "feature_sets", f"seed{seed}")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

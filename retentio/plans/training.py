@@ -280,11 +280,6 @@ def gradient_boosting_training(spark: SparkSession, tables_dir: str, params: dic
     return _train_and_score(spark, tables_dir, "gradient_boosting", params, model_path)
 
 
-def mlp_training(spark: SparkSession, tables_dir: str, params: dict | None = None, model_path: str | None = None) -> DataFrame:
-    """Multi-layer perceptron on the standardised training features, scoring the test subscribers."""
-    return _train_and_score(spark, tables_dir, "mlp", params, model_path)
-
-
 def out_of_fold(train: DataFrame, kind: str, params: dict | None = None, seed: int = SEED, k: int = N_FOLDS, parallelism: int = 5,
                 features: list[str] | None = None) -> DataFrame:
     """Score each training row with a model (and encoder) fitted on the other folds."""
@@ -433,7 +428,7 @@ SEARCH_SPACES = {
 }
 
 
-def draw_params(kind: str, n_iter: int, seed: int) -> list[dict]:
+def draw_params(kind: str, n_iter: int, seed: int, spaces: dict | None = None) -> list[dict]:
     """Seeded draws from lists and uniform / log-uniform ranges of a model's space."""
     import math
 
@@ -443,7 +438,7 @@ def draw_params(kind: str, n_iter: int, seed: int) -> list[dict]:
         raise ValueError(f"at most {MOST_DRAWS} draws")
     for _ in range(n_iter):
         p = {}
-        for name, spec in SEARCH_SPACES[kind].items():
+        for name, spec in (spaces or SEARCH_SPACES)[kind].items():
             if spec[0] == "int":
                 p[name] = rng.randint(spec[1], spec[2])
             elif spec[0] == "choice":
@@ -497,19 +492,6 @@ def search(train: DataFrame, kind: str, n_iter: int = 20, seed: int = SEED, k: i
     return trials, json.loads(best[1])
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, kind: str = "random_forest", n_iter: int = 20, seed: int = SEED,
-                          trials_path: str | None = None, model_path: str | None = None) -> DataFrame:
-    """Seeded random search by mean 5-fold ROC-AUC on training rows; the best is refitted."""
-    _, train, _ = _split_bases(spark, tables_dir, seed)
-    trials, best = search(train, kind, n_iter, seed)
-    best_trial = max(trials, key=lambda r: (r[2], -r[0]))[0]
-    out = spark.createDataFrame([(t, p, m, s, t == best_trial) for t, p, m, s in trials], "trial int, params string, mean_cv_auc double, std_cv_auc double, best boolean")
-    refit = fit_model(train, kind, best, seed)
-    path = model_path or _model_dir(spark, f"search_{kind}")
-    refit.save(spark, path)
-    return write_next(out, trials_path or work_dir(spark, "search_trials"))
-
-
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -542,57 +524,3 @@ DUMMY_STRATIFIED_SCORES_SQL = (
     "CAST(CASE WHEN CAST('0x' || substr(md5('42:dummy:' || customerID), 1, 8) AS BIGINT) / 4294967296.0 < prior THEN 1 ELSE 0 END AS DOUBLE) AS churn_probability "
     "FROM split, pr WHERE split = 'test'"
 )
-
-
-# ---------------------------------------------------------------------------------------
-# One tuned, thresholded and logged run
-
-
-def single_run(spark: SparkSession, base: DataFrame, kind: str, seed: int, feature_set: str, features: list[str] | None,
-               n_iter: int = 20, runs_root: str | None = None, model_root: str | None = None) -> DataFrame:
-    """Tune, set the threshold out of fold, refit, test and log one model on one feature set."""
-    import uuid
-
-    from .evaluation import F1_GRID, best_macro_f1, confusion_table, grid_sweep, profit_table
-    from ..sources.versioned import committed_versions, write_version
-
-    split = stratified_split_table(base, seed).select("customerID", "split")
-    rows = base.join(split, "customerID").persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    _, best = search(train, kind, n_iter, seed, features=features)
-    oof = out_of_fold(train, kind, best, seed, features=features)
-    tuned = best_macro_f1(grid_sweep(oof.withColumn("_k", F.lit(1)), ["_k"], F1_GRID), ["_k"]).first()
-    threshold = float(tuned["best_threshold"]) if tuned and tuned["best_threshold"] is not None else 0.5
-    fitted = fit_model(train, kind, best, seed, features=features)
-    fitted.threshold = threshold
-    scored = fitted.score(test, keep=["customerID", "churn"]).withColumn("_k", F.lit(1))
-    scored = scored.withColumn("predicted", F.when(F.col("churn_probability") >= threshold, 1).otherwise(0))
-    conf = confusion_table(scored, ["_k"]).first()
-    auc = auc_table(scored, []).first()["roc_auc"]
-    prof = profit_table(scored, ["_k"]).where(F.col("is_best")).first()
-    run_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{seed}:{feature_set}:{kind}:{json.dumps(best, sort_keys=True)}").hex
-    record = [(run_id, seed, feature_set, kind, len(fitted.features), auc, conf["f1_macro"], conf["f1_churn"], conf["precision"],
-               conf["recall"], conf["accuracy"], threshold, float(prof["threshold"]) if prof else None)]
-    out = spark.createDataFrame(record, "run_id string, seed int, feature_set string, model string, n_features int, test_roc_auc double, "
-                                "test_f1_macro double, test_f1_churn double, test_precision double, test_recall double, test_accuracy double, "
-                                "oof_threshold double, best_profit_threshold double")
-    if runs_root:
-        write_version(out, runs_root, (committed_versions(spark, runs_root) or [0])[-1] + 1)
-    if model_root:
-        fitted.save(spark, f"{model_root}/{run_id}")
-    return out
-
-
-def single_model_run(spark: SparkSession, tables_dir: str, kind: str = "random_forest", seed: int = SEED, feature_set: str = "all",
-                     n_iter: int = 20) -> DataFrame:
-    """Tune (20 draws, 5 folds), threshold out of fold, test and log one model on one feature set."""
-    base = _base(spark, tables_dir)
-    features = None
-    if feature_set != "all":
-        from .selection import feature_set_masks
-
-        masks = feature_set_masks(spark, tables_dir, seed)
-        features = [r["feature"] for r in masks.where(F.col("feature_set") == feature_set).orderBy("position").collect()]
-    root = _model_dir(spark, "runs")
-    return single_run(spark, base, kind, seed, feature_set, features, n_iter,
-                      runs_root=f"{root}/table", model_root=f"{root}/models")

@@ -69,16 +69,6 @@ def test_a_seed_gives_the_same_forest_on_any_layout(spark):
     assert scores[0] == pytest.approx(scores[1])
 
 
-def test_every_fit_of_a_run_sees_the_chosen_features(spark, monkeypatch):
-    monkeypatch.setitem(training.SEARCH_SPACES, "random_forest", {"numTrees": ("int", 2, 3), "maxDepth": ("choice", [2])})
-    seen, original = [], training.training_vectors
-    monkeypatch.setattr(training, "training_vectors", lambda base, kind, encoder, names: seen.append(list(names)) or original(base, kind, encoder, names))
-    chosen = ["num__tenure", "num__MonthlyCharges", "ord_contract__Contract"]
-    base = features.feature_base(training.Tables(spark, data_dir("sf0.001")).extracts)
-    assert training.single_run(spark, base, "random_forest", 1, "chosen", chosen, n_iter=2).first()["n_features"] == 3
-    assert len(seen) > 10 and all(names == chosen for names in seen)
-
-
 def test_campaigns_are_written_as_new_versions(spark, tmp_path):
     for n in (1, 2):
         found = policy.retention_campaign_allocation(spark, data_dir("sf0.001"), output_path=str(tmp_path))

@@ -11,77 +11,44 @@ neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retentio.llm.byte_words import WordBlock, find_words, text_blocks
+from retentio.llm.byte_words import find_words, text_blocks
 from retentio.llm.stored import stored
 
 MIN_LETTERS = 6
 MIN_COUNT = 5
 #: A word is a variant of a near word that is at least so many times as frequent.
 RATIO = 5
-#: One in so many occurrences loses a letter (0: none).
-TYPO_EVERY = 199
-#: What one more zero byte does to each CRC state below 256.
-CRC_STEP = np.array([~crc32(b"\0", ~i & 0xFFFFFFFF) & 0xFFFFFFFF for i in range(256)], dtype=np.uint32)
 
 
-def _is_letter(data: np.ndarray) -> np.ndarray:
+def is_letter(data: np.ndarray) -> np.ndarray:
     """a-z and U+00C0 to U+00FF, which in UTF-8 are the byte C3 and the one behind it."""
     lead = data == 0xC3
     return ((data >= 97) & (data <= 122)) | lead | np.concatenate(([False], lead[:-1]))
 
 
-def _occurrence_hashes(block: WordBlock, keys: list) -> np.ndarray:
-    """CRC-32 of ``<key of the text>:<word>`` for every word, one byte of all words at a time."""
-    state = ~np.array([crc32(f"{'' if k is None else k}:".encode()) for k in keys], dtype=np.uint32)[block.text]
-    left = np.arange(len(state))
-    at = 0
-    while len(left):
-        now = state[left]
-        state[left] = CRC_STEP[(now ^ block.data[block.starts[left] + at]) & 255] ^ (now >> 8)
-        at += 1
-        left = left[block.lengths[left] > at]
-    return ~state
-
-
-def _count_words(typo_every: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_blocks(batch):
-                block = find_words(rows["text"], _is_letter)
-                words = block.words.cast(pa.string()).to_pylist()
-                changed = []
-                codes = block.codes
-                if typo_every:
-                    hashes = _occurrence_hashes(block, rows["doc_id"].to_pylist())
-                    hit = hashes % typo_every == 0
-                    for code, h in zip(codes[hit].tolist(), hashes[hit].tolist()):
-                        word = words[code]
-                        gap = h % len(word)
-                        changed.append(word[:gap] + word[gap + 1 :])
-                    codes = codes[~hit]
-                counts = np.bincount(codes, minlength=len(words))
-                found = [(w, n) for w, n in zip(words, counts.tolist()) if n and len(w) >= MIN_LETTERS] + [(w, 1) for w in changed if len(w) >= MIN_LETTERS]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["word", "n"])
-
-    return count
-
-
-def word_counts(docs: DataFrame, typo_every: int = 0) -> DataFrame:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_blocks(batch):
+            block = find_words(rows["text"], is_letter)
+            words = block.words.cast(pa.string())
+            found = pa.RecordBatch.from_arrays([words, pa.array(np.bincount(block.codes, minlength=len(words)))], ["word", "n"])
+            yield found.filter(pc.greater_equal(pc.utf8_length(words), MIN_LETTERS))
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n): all words of at least MIN_LETTERS letters that occur at least MIN_COUNT times.
 
-    A word is a run of a-z, A-Z and U+00C0 to U+00FF, with A-Z in lower case.  With ``typo_every``,
-    one in so many occurrences, chosen by a checksum of doc_id and word, first loses a letter: a
-    corpus with known misspellings.
+    A word is a run of a-z, A-Z and U+00C0 to U+00FF in ``text``, with A-Z in lower case.
     """
-    found = docs.select("doc_id", "text").mapInArrow(_count_words(typo_every), "word string, n long")
+    found = docs.select("text").mapInArrow(_count_words, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
 
 
@@ -171,8 +138,3 @@ def group_variants(words: DataFrame) -> DataFrame:
     found = stored(found, "variants")
     roots = _roots(found.where("form is not null"))
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-
-
-def corpus_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Variants among the words of all documents, of which one in 199 was given a missing letter."""
-    return group_variants(word_counts(spark.read.parquet(f"{tables_dir}/documents.parquet"), TYPO_EVERY))

@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter, defaultdict
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +36,8 @@ def texts():
     return out
 
 
-def plain_words(docs, typo_every):
-    counts = Counter()
-    for doc_id, text in docs:
-        for word in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
-            word = word.translate(TO_LOWER)
-            h = crc32(f"{'' if doc_id is None else doc_id}:{word}".encode())
-            if typo_every and h % typo_every == 0:
-                word = word[: h % len(word)] + word[h % len(word) + 1 :]
-            counts[word] += 1
+def plain_words(texts):
+    counts = Counter(word.translate(TO_LOWER) for text in texts for word in re.findall("[A-Za-zÀ-ÿ]+", text or ""))
     return {w: n for w, n in counts.items() if len(w) >= 6 and n >= 5}
 
 
@@ -66,12 +58,11 @@ def plain_variants(counts):
     return {(w, form.get(w), root(w), n, len(neighbours[w]), counts.get(form.get(w))) for w, n in counts.items()}
 
 
-@pytest.mark.parametrize("typo_every", [0, 7])
-def test_spelling_variants_equal_comparing_all_words(spark, texts, typo_every):
+def test_spelling_variants_equal_comparing_all_words(spark, texts):
     docs = documents(spark, texts)
-    counts = {r["word"]: r["n"] for r in spelling_variants.word_counts(docs, typo_every).collect()}
-    assert counts == plain_words([(r["doc_id"], r["text"]) for r in docs.collect()], typo_every)
-    found = spelling_variants.group_variants(spelling_variants.word_counts(docs, typo_every))
+    counts = {r["word"]: r["n"] for r in spelling_variants.word_counts(docs).collect()}
+    assert counts == plain_words([r["text"] for r in docs.collect()])
+    found = spelling_variants.group_variants(spelling_variants.word_counts(docs))
     assert found.dtypes == [("word", "string"), ("form", "string"), ("root", "string"), ("n", "bigint"), ("n_near", "bigint"), ("form_n", "bigint")]
     rows = [tuple(r) for r in found.collect()]
     assert set(rows) == plain_variants(counts) and len(rows) == len(counts)
@@ -171,7 +162,7 @@ def test_registered_domains(spark):
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    assert spelling_variants.group_variants(spelling_variants.word_counts(docs, 7)).count() == 0
+    assert spelling_variants.group_variants(spelling_variants.word_counts(docs)).count() == 0
     assert phrases.rank_collocations(docs).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert url_filter.judge_urls(pages, url_filter.page_outcomes(pages)).count() == 0
@@ -182,7 +173,5 @@ def test_registered_functions_read_their_tables(spark, tmp_path):
     spark.createDataFrame(docs, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     pages = [(1, "http://x.org/", "#" * 50), (2, "http://net/es/", None)]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
-    variants = {r["word"]: r["root"] for r in spelling_variants.corpus_spelling_variants(spark, str(tmp_path)).collect()}
-    assert variants["saltedd"] == "salted"
     assert [tuple(r)[:3] for r in phrases.corpus_collocations(spark, str(tmp_path)).collect()] == [("und", 1, "salted water")]
     assert [tuple(r) for r in url_filter.page_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()][1] == (2, "net", "/es/", "net/es/", "block")

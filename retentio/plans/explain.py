@@ -198,6 +198,8 @@ def ensemble_shap_batch(trees: list[dict], scale: float, X: np.ndarray) -> tuple
                         continue
                     cats = t["categories"][j]
                     go_left = np.isin(X[:, d], list(cats)) if cats is not None else X[:, d] <= t["threshold"][j]
+                    if "missing_left" in t and t["missing_left"][j]:
+                        go_left |= np.isnan(X[:, d])
                     ok &= go_left if left else ~go_left
                 o[f] = ok.astype(np.float64)
             coef = np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
@@ -221,18 +223,13 @@ def ensemble_shap_batch(trees: list[dict], scale: float, X: np.ndarray) -> tuple
 # Jobs
 
 
-def explain_rows(spark: SparkSession, fitted: FittedChurnModel, base: DataFrame, model_dir: str) -> DataFrame:
-    """(customerID, feature, feature_value, attribution, base_value) for every row of ``base``."""
-    trees, scale, _ = ensemble_trees(spark, fitted, model_dir)
-    names = fitted.features
-    index = {n: i for i, n in enumerate(fitted.encoder.feature_names())}
-    pos = [index[n] for n in names]
-    wide = encode_wide(base, fitted.encoder, keep=["customerID"]).select("customerID", *[F.col(f"f{i}").alias(f"x{k}") for k, i in enumerate(pos)])
+def _explain_with(trees: list[dict], scale: float, rows: DataFrame, names: list[str]) -> DataFrame:
+    """Attributions of ``rows`` (customerID, then one column per name) in batches."""
     base_value = scale * sum(t["weight"] * tree_expectation(t) for t in trees)
 
     def explain(batches):
         for pdf in batches:
-            X = pdf[[f"x{k}" for k in range(len(names))]].to_numpy(dtype=np.float64)
+            X = pdf.iloc[:, 1:].to_numpy(dtype=np.float64)
             phi, _ = ensemble_shap_batch(trees, scale, X)
             yield pd.DataFrame({
                 "customerID": np.repeat(pdf["customerID"].to_numpy(), len(names)),
@@ -242,8 +239,55 @@ def explain_rows(spark: SparkSession, fitted: FittedChurnModel, base: DataFrame,
                 "base_value": np.full(len(pdf) * len(names), base_value),
             })
 
-    schema = "customerID string, feature string, feature_value double, attribution double, base_value double"
-    return wide.mapInPandas(explain, schema)
+    return rows.mapInPandas(explain, "customerID string, feature string, feature_value double, attribution double, base_value double")
+
+
+def explain_rows(spark: SparkSession, fitted: FittedChurnModel, base: DataFrame, model_dir: str) -> DataFrame:
+    """(customerID, feature, feature_value, attribution, base_value) for every row of ``base``."""
+    trees, scale, _ = ensemble_trees(spark, fitted, model_dir)
+    index = {n: i for i, n in enumerate(fitted.encoder.feature_names())}
+    wide = encode_wide(base, fitted.encoder, keep=["customerID"]).select("customerID", *[F.col(f"f{index[n]}").alias(f"x{k}") for k, n in enumerate(fitted.features)])
+    return _explain_with(trees, scale, wide, fitted.features)
+
+
+def stored_trees(nodes: DataFrame) -> tuple[list[dict], list[str]]:
+    """Trees of a model that is saved as one row per node, and the features they split on.
+
+    A tree's root is nobody's child.  Values below a threshold go left; so do missing ones where the
+    node says so.  The nodes are bounded by the model, not by the data.
+    """
+    rows = nodes.orderBy("tree", "node_id").collect()
+    children = {r[side] for r in rows for side in ("left_id", "right_id")}
+    names = sorted({r["feature"] for r in rows if r["left_id"]})
+    trees = []
+    for tree in sorted({r["tree"] for r in rows}):
+        own = sorted((r for r in rows if r["tree"] == tree), key=lambda r: r["node_id"] in children)
+        at = {r["node_id"]: i for i, r in enumerate(own)}
+        column = lambda f, own=own: np.array([f(r) for r in own])
+        trees.append({
+            "left": column(lambda r, at=at: at.get(r["left_id"], -1)), "right": column(lambda r, at=at: at.get(r["right_id"], -1)),
+            "feature": column(lambda r: names.index(r["feature"]) if r["left_id"] else -1),
+            "threshold": column(lambda r: np.nextafter(r["threshold"], -np.inf)),  # the largest value below it
+            "missing_left": column(lambda r: r["missing_left"]), "categories": [None] * len(own),
+            "cover": column(lambda r: float(r["cover"])), "value": column(lambda r: r["leaf_value"]), "weight": 1.0,
+        })
+    return trees, names
+
+
+def explain_stored(base: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(customerID, feature, feature_value, attribution, base_value) in log-odds, by a model saved as nodes.
+
+    Base value and attributions of a customer add up to the model's raw output.
+    """
+    trees, names = stored_trees(nodes)
+    found = _explain_with(trees, 1.0, base.select("customerID", *[F.col(n).cast("double") for n in names]), names)
+    return found.withColumn("feature_value", F.nullif("feature_value", F.lit(float("nan"))))
+
+
+def tree_attributions_small_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact attributions of the saved boosted model for every current subscriber."""
+    t = Tables(spark, tables_dir)
+    return explain_stored(feature_base(t.extracts), t.saved_model_nodes)
 
 
 def _fitted(spark: SparkSession, tables_dir: str, kind: str):

@@ -16,18 +16,18 @@ CSV_FORMAT = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str | list[str], quarantine: str, schema: T.StructType = SUBSCRIBER_EXTRACTS) -> DataFrame:
+def load_csv_table(spark: SparkSession, path: str | list[str], root: str, schema: T.StructType = SUBSCRIBER_EXTRACTS) -> DataFrame:
     """All rows of the CSV files that fit ``schema``, text character for character.
 
     Empty text and NaN become null.  A row with a value that doesn't fit its column, or with too few
     or too many fields, goes to the table ``quarantine`` as its raw text with its file.  A header with
-    other names is an error.  Fields may hold line breaks, so each file is read by one task.
+    other names is an error.  Fields may hold line breaks, so each file is read by one task; the parsed
+    rows are written below ``root`` too, so files are only parsed once, whatever reads the result.
     """
     text = T.StructType([*schema, T.StructField("_misfit", T.StringType())])
     options = {**CSV_FORMAT, "multiLine": True, "enforceSchema": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit"}
-    rows = spark.read.schema(text).options(**options).csv(path)
-    misfits = rows.where(F.col("_misfit").isNotNull()).select(F.col("_misfit").alias("row"), F.input_file_name().alias("file"))
-    write_next(misfits, quarantine)
+    rows = write_next(spark.read.schema(text).options(**options).csv(path).withColumn("_file", F.input_file_name()), f"{root}/parsed")
+    write_next(rows.where(F.col("_misfit").isNotNull()).select(F.col("_misfit").alias("row"), F.col("_file").alias("file")), f"{root}/quarantine")
 
     def clean(field: T.StructField):
         c = F.col(field.name)

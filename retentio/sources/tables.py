@@ -92,11 +92,29 @@ MODEL_RUNS = T.StructType(
     ]
 )
 
+SAVED_MODEL_NODES = T.StructType(
+    [
+        T.StructField("node_id", T.StringType()),
+        T.StructField("tree", T.IntegerType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("missing_left", T.BooleanType()),
+        T.StructField("left_id", T.StringType()),
+        T.StructField("right_id", T.StringType()),
+        T.StructField("leaf_value", T.DoubleType()),
+        T.StructField("cover", T.LongType()),
+    ]
+)
+
+FEATURE_CODES = T.StructType([T.StructField("feature_code", T.StringType()), T.StructField("feature", T.StringType())])
+
 SCHEMAS = {
     "subscriber_extracts": SUBSCRIBER_EXTRACTS,
     "score_log": SCORE_LOG,
     "retention_policies": RETENTION_POLICIES,
     "model_runs": MODEL_RUNS,
+    "saved_model_nodes": SAVED_MODEL_NODES,
+    "feature_codes": FEATURE_CODES,
 }
 
 
@@ -110,7 +128,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The four tables of one data folder, each read once per job.
+    """The tables of one data folder, each read once per job.
 
     Reusing the same DataFrame objects lets Spark reuse scans and exchanges when a job
     reads a table along several branches.
@@ -141,3 +159,11 @@ class Tables:
     @property
     def model_runs(self) -> DataFrame:
         return self._get("model_runs")
+
+    @property
+    def saved_model_nodes(self) -> DataFrame:
+        return self._get("saved_model_nodes")
+
+    @property
+    def feature_codes(self) -> DataFrame:
+        return self._get("feature_codes")

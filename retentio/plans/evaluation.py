@@ -273,9 +273,7 @@ def _seg_long(seg: DataFrame, feats: dict[str, Column]) -> DataFrame:
     return seg.select("model_version", "segment", F.explode(F.array(*items)).alias("_r")).select("model_version", "segment", "_r.*")
 
 
-def segment_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean, median and deviation of tenure and charges per error segment and version."""
-    seg = segmented_rows(Tables(spark, tables_dir))
+def numeric_profile_table(seg: DataFrame) -> DataFrame:
     long = _seg_long(seg, {"tenure": F.col("tenure"), "MonthlyCharges": F.col("MonthlyCharges"), "TotalCharges": F.col("TotalCharges")}).persist(StorageLevel.MEMORY_AND_DISK)
     keys = ["model_version", "segment", "feature"]
     st = long.groupBy(*keys).agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"))
@@ -283,9 +281,13 @@ def segment_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.join(med, keys, "left").select(*keys, "n", "mean", "median", "std")
 
 
-def false_negative_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How missed churners of each version split by contract type and by payment method."""
-    fn = segmented_rows(Tables(spark, tables_dir)).where(F.col("segment") == "FN")
+def segment_numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, median and deviation of tenure and charges per error segment and version."""
+    return numeric_profile_table(segmented_rows(Tables(spark, tables_dir)))
+
+
+def false_negative_mix_table(seg: DataFrame) -> DataFrame:
+    fn = seg.where(F.col("segment") == "FN")
     long = fn.select("model_version", F.explode(F.array(
         F.struct(F.lit("Contract").alias("dimension"), F.col("Contract").alias("level")),
         F.struct(F.lit("PaymentMethod").alias("dimension"), F.col("PaymentMethod").alias("level")),
@@ -295,9 +297,12 @@ def false_negative_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("model_version", "dimension", "level", "n_fn", (F.col("n_fn") * 100.0 / tot).alias("share_pct"))
 
 
-def segment_box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quartiles, 1.5 x IQR whiskers and outlier counts per segment, feature and version."""
-    seg = segmented_rows(Tables(spark, tables_dir))
+def false_negative_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How missed churners of each version split by contract type and by payment method."""
+    return false_negative_mix_table(segmented_rows(Tables(spark, tables_dir)))
+
+
+def box_statistics_table(seg: DataFrame) -> DataFrame:
     keys = ["model_version", "segment", "feature"]
     long = _seg_long(seg, {"tenure": F.col("tenure"), "MonthlyCharges": F.col("MonthlyCharges"), "churn_probability": F.col("churn_probability")})
     long = long.where(F.col("x").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -315,9 +320,13 @@ def segment_box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select(*keys, "n", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers")
 
 
-def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cumulative revenue share against customer share among missed churners, per version."""
-    fn = segmented_rows(Tables(spark, tables_dir)).where(F.col("segment") == "FN").select(
+def segment_box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, 1.5 x IQR whiskers and outlier counts per segment, feature and version."""
+    return box_statistics_table(segmented_rows(Tables(spark, tables_dir)))
+
+
+def revenue_concentration_table(seg: DataFrame) -> DataFrame:
+    fn = seg.where(F.col("segment") == "FN").select(
         "model_version", "customerID", F.coalesce(F.col("MonthlyCharges"), F.lit(0.0)).alias("rev")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     tot = fn.groupBy("model_version").agg(F.count("*").alias("n"), F.sum("rev").alias("total"))
@@ -333,9 +342,13 @@ def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def business_summary(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
-    """One-line business view of each version: segments, precision, recall, misses and revenue at risk."""
-    seg = segmented_rows(Tables(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative revenue share against customer share among missed churners, per version."""
+    return revenue_concentration_table(segmented_rows(Tables(spark, tables_dir)))
+
+
+def business_summary_table(seg: DataFrame, months: int = 3) -> DataFrame:
+    seg = seg.persist(StorageLevel.MEMORY_AND_DISK)
     c = seg.groupBy("model_version").agg(
         *[F.count_if(F.col("segment") == s).alias(f"n_{s.lower()}") for s in ("TP", "TN", "FP", "FN")],
         F.count("*").alias("_n"), F.avg(F.when(F.col("segment") == "FN", F.col("tenure").cast("double"))).alias("mean_fn_tenure"),
@@ -350,6 +363,11 @@ def business_summary(spark: SparkSession, tables_dir: str, months: int = 3) -> D
     )
 
 
+def business_summary(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    """One-line business view of each version: segments, precision, recall, misses and revenue at risk."""
+    return business_summary_table(segmented_rows(Tables(spark, tables_dir)), months)
+
+
 def example_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest and lowest scored, first churner and first non-churner (by id) per version."""
     rows = scored_rows(Tables(spark, tables_dir))

@@ -20,7 +20,7 @@ from ..sources.tables import Tables
 from ..sources.versioned import write_next
 from . import information as info
 from .evaluation import F1_GRID, best_macro_f1, grid_sweep, segment_of
-from .features import encode_long, encode_wide, feature_base, fit_encoder, lineage_pairs
+from .features import EncoderState, encode_long, encode_wide, feature_base, fit_encoder, lineage_pairs
 from .policy import latest_scores
 from .subscribers import current_subscribers
 
@@ -110,14 +110,8 @@ def out_of_fold_error_profile(spark: SparkSession, tables_dir: str, kind: str =
     return seg.groupBy("segment").agg(F.count("*").alias("n"), F.avg("churn_probability").alias("mean_score"))
 
 
-def error_map_2d(spark: SparkSession, tables_dir: str, model_version: str = "churn-gbt-4.0") -> DataFrame:
-    """Two leading principal components of the encoded features, tagged by error segment."""
-    t = Tables(spark, tables_dir)
-    base = feature_base(t.extracts).persist(StorageLevel.MEMORY_AND_DISK)
-    state = fit_encoder(base)
-    s = latest_scores(t.score_log, [model_version])
-    rows = base.join(s.select("customerID", "churn_probability", "threshold"), "customerID")
-    rows = rows.withColumn("segment", segment_of(F.col("churn"), F.when(F.col("churn_probability") >= F.col("threshold"), 1).otherwise(0)))
+def principal_map(rows: DataFrame, state: EncoderState) -> DataFrame:
+    """(customerID, pc1, pc2, segment): two leading principal components of the encoded features."""
     wide = encode_wide(rows, state, keep=["customerID", "segment"])
     names = state.feature_names()
     order = sorted(range(len(names)), key=lambda i: names[i])
@@ -128,6 +122,17 @@ def error_map_2d(spark: SparkSession, tables_dir: str, model_version: str = "chu
     return pcs.select("customerID", arr[0].alias("pc1"), arr[1].alias("pc2"), "segment")
 
 
+def error_map_2d(spark: SparkSession, tables_dir: str, model_version: str = "churn-gbt-4.0") -> DataFrame:
+    """Two leading principal components of the encoded features, tagged by error segment."""
+    t = Tables(spark, tables_dir)
+    base = feature_base(t.extracts).persist(StorageLevel.MEMORY_AND_DISK)
+    state = fit_encoder(base)
+    s = latest_scores(t.score_log, [model_version])
+    rows = base.join(s.select("customerID", "churn_probability", "threshold"), "customerID")
+    rows = rows.withColumn("segment", segment_of(F.col("churn"), F.when(F.col("churn_probability") >= F.col("threshold"), 1).otherwise(0)))
+    return principal_map(rows, state)
+
+
 BLEND_MEMBERS = ("churn-gbt-4.0", "churn-rf-1.1", "churn-mlp-0.9")
 
 

@@ -13,6 +13,7 @@ import json
 import random
 from dataclasses import dataclass, field
 from fractions import Fraction
+from hashlib import sha256
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.ml import PipelineModel
@@ -133,6 +134,10 @@ def dummy_stratified_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Models
 
 
+def feature_list_hash(features: list[str]) -> str:
+    return sha256(json.dumps(features).encode()).hexdigest()
+
+
 @dataclass
 class FittedChurnModel:
     """A fitted learner with everything needed to score new subscribers the same way."""
@@ -154,11 +159,15 @@ class FittedChurnModel:
         self.encoder.save(spark, f"{path}/encoder")
         meta = {"kind": self.kind, "features": self.features, "threshold": self.threshold, "params": self.params}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        spark.createDataFrame([(feature_list_hash(self.features),)], "hash string").coalesce(1).write.mode("overwrite").text(f"{path}/model_features")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> FittedChurnModel:
+        """Raises ``ValueError`` when the saved feature list is not the one, in the order, that the model was fitted on."""
         path = path.rstrip("/")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        if spark.read.text(f"{path}/model_features").first()[0] != feature_list_hash(meta["features"]):
+            raise ValueError("the saved feature list does not match the model")
         loader = {"random_forest": RandomForestClassificationModel, "gradient_boosting": GBTClassificationModel,
                   "mlp": MultilayerPerceptronClassificationModel, "logistic": LogisticRegressionModel}[meta["kind"]]
         model = loader.load(f"{path}/model")
@@ -396,21 +405,24 @@ def model_persistence_roundtrip(spark: SparkSession, tables_dir: str, model_path
     return before.join(after, "customerID").select("customerID", "p_before", "p_after", (F.col("p_before") == F.col("p_after")).alias("same"))
 
 
-def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
-    """Score every current subscriber with a saved model, its feature list and threshold.
+def saved_forest(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> FittedChurnModel:
+    """The saved churn model; where none was ever saved, a forest of the training split is fitted and saved first.
 
-    Where no model was ever saved, a random forest is fitted on the training split and saved
-    first.  A saved model that can't be loaded, or whose feature list doesn't match its encoder,
-    is an error.
+    A saved model that can't be loaded, or whose feature list doesn't match it, is an error.
     """
-    base = _base(spark, tables_dir)
     path = model_path or _model_dir(spark, f"batch_random_forest_{uuid5(NAMESPACE_URL, tables_dir).hex}")
     if not is_directory(spark, path):
         _, train, _ = _split_bases(spark, tables_dir)
         fitted = fit_model(train, "random_forest")
         fitted.threshold = 0.5
         fitted.save(spark, path)
-    fitted = FittedChurnModel.load(spark, path)
+    return FittedChurnModel.load(spark, path)
+
+
+def batch_scoring(spark: SparkSession, tables_dir: str, model_path: str | None = None, output_path: str | None = None) -> DataFrame:
+    """Score every current subscriber with a saved model, its feature list and threshold."""
+    base = _base(spark, tables_dir)
+    fitted = saved_forest(spark, tables_dir, model_path)
     threshold = fitted.threshold if fitted.threshold is not None else 0.5
     scored = fitted.score(base).withColumn("predicted", F.when(F.col("churn_probability") >= threshold, 1).otherwise(0).cast("int"))
     return write_next(scored, output_path or work_dir(spark, "batch_scores"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["subscriber_extracts", "score_log", "retention_policies", "model_runs"]
+TABLES = ["subscriber_extracts", "score_log", "retention_policies", "model_runs", "feature_codes"]
 
 
 def data_dir(scale: str) -> str:

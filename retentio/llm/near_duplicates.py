@@ -30,8 +30,14 @@ BANDS, DRAWS = 14, 5
 #: Windows share this many counters of document frequency, so the table of weights never grows.
 FREQUENCY_SLOTS = 1 << 16
 IDF_SHARE = 0.1
-#: In the first round so many members of a bucket are compared with all others, and in each later round this many times more.
+#: In the first round so many members of a bucket are compared with all others.
 LEADERS = 8
+#: Bits of the map of windows that only one text has (16 MB).
+MAP_BITS = 1 << 27
+#: Texts are looked up by weight in steps of so many percent.
+WEIGHT_STEP = 3
+#: Covers rounding in sums of weights.
+SLACK = 1e-3
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -140,7 +146,7 @@ def _band_keys(owner: np.ndarray, hashes: np.ndarray, weights: np.ndarray) -> tu
 
 
 def _members(texts: DataFrame, factors: np.ndarray) -> DataFrame:
-    """(bucket, text_key, central): the texts of every bucket that holds more than one."""
+    """(bucket, text_key, size, central): the texts of every bucket that holds more than one."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,42 +162,88 @@ def _members(texts: DataFrame, factors: np.ndarray) -> DataFrame:
     members = stored(buckets.join(sizes, "bucket"), "members")
     # The text in the fullest buckets is closest to what a group of copies has in common.
     central = stored(members.groupBy("text_key").agg(F.sum("size").alias("central")), "central")
-    return members.join(central, "text_key").select("bucket", "text_key", "central")
+    return members.join(central, "text_key").select("bucket", "text_key", "size", "central")
 
 
 def _linked(texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
     """(text_key, component) of all texts that near copies link.
 
-    In each round some members of a bucket, its leaders, are compared with all members of other
-    components and then leave the bucket.  Members of its largest component need not lead.  The
-    rounds end when each bucket holds one component, so every two texts that share a bucket have
-    been compared or are linked.  A large group of copies becomes one component in the first
-    round and is never compared pair by pair.
+    First some members of each bucket, its leaders, are compared with all members.  A large group of
+    copies becomes one component by this and is never compared pair by pair.  In buckets that still
+    hold several components, all pairs that may reach the threshold are compared then.
     """
-    members = stored(_members(texts, factors).withColumn("component", F.col("text_key")), "members")
-    links = compared = texts.sparkSession.createDataFrame([], "a long, b long")
-    labels = texts.sparkSession.createDataFrame([], "text_key long, component long")
-    most = LEADERS
-    while True:
-        parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        mixed = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size")).where("size > largest.n")
-        mixed = stored(mixed.select("bucket", F.col("largest.component").alias("largest"), (F.col("size") - F.col("largest.n")).alias("others")), "mixed-buckets")
-        if mixed.isEmpty():
-            return labels
-        members = stored(members.join(mixed, "bucket"), "members")
-        part = F.when(F.col("others") <= most, F.col("text_key")).otherwise(F.pmod(F.xxhash64("text_key", "bucket"), F.lit(most)))
-        leaders = members.where("component <> largest").groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "text_key", "component")).alias("best"))
-        leaders = stored(leaders.select("bucket", F.col("best.text_key").alias("leader"), F.col("best.component").alias("led")), "leaders")
-        pairs = members.join(leaders, "bucket").where("component <> led")
-        pairs = pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct()
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.union(pairs)
-        links = links.union(stored(_verified(texts, pairs, factors, threshold), "near-copies"))
-        labels = stored(connected_components(links).select(F.col("node").alias("text_key"), "component"), "components")
-        waiting = members.select("bucket", "text_key", "central").join(leaders.select("bucket", F.col("leader").alias("text_key")), ["bucket", "text_key"], "left_anti")
-        members = waiting.join(labels, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
-        members = stored(members, "members")
-        most *= LEADERS
+    members = stored(_members(texts, factors), "members")
+    part = F.when(F.col("size") <= LEADERS, F.col("text_key")).otherwise(F.pmod(F.xxhash64("text_key", "bucket"), F.lit(LEADERS)))
+    leaders = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "text_key")).alias("best"))
+    pairs = members.join(stored(leaders.select("bucket", F.col("best.text_key").alias("leader")), "leaders"), "bucket").where("text_key <> leader")
+    pairs = stored(pairs.select(F.least("text_key", "leader").alias("a"), F.greatest("text_key", "leader").alias("b")).distinct(), "pairs")
+    links = stored(_verified(texts, pairs, factors, threshold), "near-copies")
+    labels = stored(connected_components(links).select(F.col("node").alias("text_key"), "component"), "components")
+
+    members = members.where(F.col("size") > LEADERS).select("bucket", "text_key").join(labels, "text_key", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "text_key")), "members")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = stored(members.join(stored(mixed.select("bucket"), "mixed-buckets"), "bucket"), "members")
+    if members.isEmpty():
+        return labels
+    rest = stored(_similar_weights(members, texts, factors, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(stored(_verified(texts, rest, factors, threshold), "near-copies"))
+    return stored(connected_components(links).select(F.col("node").alias("text_key"), "component"), "components")
+
+
+def _similar_weights(members: DataFrame, texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
+    """(a, b): pairs of ``members`` in a bucket, but not in a component, that may reach the threshold.
+
+    What two texts have in common weighs at most as much as the windows that either shares with any
+    text.  So a text with many windows of its own can only resemble clearly lighter ones, and one
+    with more still none.  Texts that merely share a passage drop out by this, without being paired.
+    """
+    weights = _shared_weights(texts.join(stored(members.select("text_key").distinct(), "wanted"), "text_key", "left_semi").dropDuplicates(["text_key"]), factors)
+    least = threshold - SLACK
+    step = lambda w: F.floor(F.log(w) / np.log(1 + WEIGHT_STEP / 100)).cast("int")
+    rows = stored(members.join(stored(weights.where("whole > 0"), "weights"), "text_key"), "weighted-members")
+    # The heavier text of a pair looks for the lighter one.
+    low, high = least * F.col("whole"), F.least("whole", (1 + least) / least * F.col("shared") - F.col("whole"))
+    seeking = rows.where(low <= high).select("bucket", "component", F.col("text_key").alias("heavy"), F.col("whole").alias("heavy_whole"), low.alias("low"), high.alias("high"), F.explode(F.sequence(step(low), step(high))).alias("step"))
+    found = rows.select("bucket", F.col("component").alias("other"), F.col("text_key").alias("light"), "whole", "shared", step(F.col("whole")).alias("step"))
+    enough = (1 + least) / least * F.col("shared") >= F.col("whole") + F.col("heavy_whole")
+    apart = (F.col("component") != F.col("other")) & F.col("whole").between(F.col("low"), F.col("high")) & enough
+    pairs = seeking.join(found, (seeking["bucket"] == found["bucket"]) & (seeking["step"] == found["step"]) & apart)
+    return pairs.select(F.least("heavy", "light").alias("a"), F.greatest("heavy", "light").alias("b")).distinct()
+
+
+def _shared_weights(texts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """(text_key, whole, shared): weight of all windows of a text, and of those that other texts have too.
+
+    A map of fixed size tells the windows that only one text has.  Windows that fall on the same bit
+    count as shared, which can only add pairs to compare.
+    """
+    place = lambda hashes: (hashes >> np.uint64(64 - MAP_BITS.bit_length() + 1)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in scan(batch.column(0).to_pylist()):
+                at, n = np.unique(place(_weighted_windows(block, factors)[1]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n)], ["at", "n"])
+
+    own = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).where("n = 1")
+    parts = own.select(F.bitmap_bucket_number(F.col("at") + 1).alias("part"), F.bitmap_bit_position(F.col("at") + 1).alias("bit"))
+    bits = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
+    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():  # at most the map's 16 MB
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for block in scan(batch.column(1).to_pylist()):
+                owner, hashes, weights = _weighted_windows(block, factors)
+                at = place(hashes)
+                alone = shared.value[at >> 3] >> (at & 7) & 1
+                whole, rest = (np.bincount(owner, w, block.n_texts) for w in (weights, weights * (1 - alone)))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[block.first : block.first + block.n_texts]), pa.array(whole), pa.array(rest)], ["text_key", "whole", "shared"])
+
+    return texts.select("text_key", "text").mapInArrow(weigh, "text_key long, whole double, shared double")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:

@@ -1,8 +1,8 @@
 """Quality rules whose limits follow the corpus instead of fixed numbers.
 
 Mergeable quantile sketches hold the distribution of each measure per language and source.  A
-document fails when a measure lies far outside the middle half of its own group.  Groups with few
-documents borrow the merged sketch of their language, or that of the whole corpus.
+document fails when a measure lies far beyond the tail of its own group.  The fewer documents a
+group has, the more its quantiles lean towards those of its language, and these towards the corpus.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ from retentio.llm.stored import stored
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-#: Documents a group needs for limits of its own.
-LEAST_GROUP = 200
-#: A measure may lie so many interquartile ranges above the third or below the first quartile.
-REACH = 3.0
-#: Measure: the least distance from the quartiles that counts, and whether low values fail too.
-MEASURES = {"word_length": (1.5, True), "symbol_share": (0.02, False), "dup_line_share": (0.1, False), "repeat_share": (0.3, False), "capital_share": (0.2, False)}
+#: Quantiles of a group's lower tail, middle and upper tail.
+TAILS = (0.15, 0.5, 0.85)
+#: A measure may lie so many widths of the tail (from the middle to its quantile) beyond that quantile.
+REACH = 8.0
+#: Least width of a tail, for groups in which a measure hardly varies.
+LEAST_WIDTH = 0.02
+#: Documents at which a group's own quantiles weigh as much as those of its language.
+HALF_WEIGHT = 400
+#: Measure: whether low values fail too.
+MEASURES = {"word_length": True, "symbol_share": False, "dup_line_share": False, "repeat_share": False, "capital_share": False}
 
 
 def _let(value: str, name: str, body: str) -> str:
@@ -68,14 +72,15 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _shares() -> dict[str, Column]:
+    """The measures as square roots, which spreads the small shares that most documents have."""
     per_word = lambda c: F.col(c) / F.greatest("n_words", F.lit(1))
     per_char = lambda c: F.col(c) / F.greatest("word_chars", F.lit(1))
     return {
-        "word_length": per_word("word_chars"),
-        "symbol_share": per_char("n_symbols"),
-        "dup_line_share": per_word("n_dup_lines"),
-        "repeat_share": per_word("n_repeat_words"),
-        "capital_share": per_char("n_capitals"),
+        "word_length": F.sqrt(per_word("word_chars")),
+        "symbol_share": F.sqrt(per_char("n_symbols")),
+        "dup_line_share": F.sqrt(per_word("n_dup_lines")),
+        "repeat_share": F.sqrt(per_word("n_repeat_words")),
+        "capital_share": F.sqrt(per_char("n_capitals")),
     }
 
 
@@ -86,18 +91,23 @@ def group_limits(measured: DataFrame) -> DataFrame:
     merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
     by_lang = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged).select(F.col("lang").alias("of_lang"), F.struct("n", *MEASURES).alias("by_lang"))
     overall = groups.agg(F.sum("n").alias("n"), *merged).select(F.struct("n", *MEASURES).alias("overall"))
-    own = F.struct("n", *MEASURES)
-    chosen = F.when(F.col("n") >= LEAST_GROUP, own).when(F.col("by_lang.n") >= LEAST_GROUP, F.col("by_lang")).otherwise(F.col("overall"))
-    found = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(overall)).select("lang", "source", chosen.alias("sketch"))
+    found = groups.withColumn("own", F.struct("n", *MEASURES)).join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(overall))
     limits = []
-    for measure, (least, both_ways) in MEASURES.items():
-        quartile = lambda q, m=measure: F.kll_sketch_get_quantile_double(F.col("sketch")[m], F.lit(q))
-        reach = F.greatest(REACH * (quartile(0.75) - quartile(0.25)), F.lit(least))
-        limits.append((quartile(0.75) + reach).alias(f"high_{measure}"))
-        limits.append((quartile(0.25) - reach if both_ways else F.lit(float("-inf"))).alias(f"low_{measure}"))
+    for measure, both_ways in MEASURES.items():
+        low, middle, high = (_leaning(measure, q) for q in TAILS)
+        limits.append((high + REACH * F.greatest(high - middle, F.lit(LEAST_WIDTH))).alias(f"high_{measure}"))
+        limits.append((low - REACH * F.greatest(middle - low, F.lit(LEAST_WIDTH)) if both_ways else F.lit(float("-inf"))).alias(f"low_{measure}"))
     return found.select("lang", "source", *limits)
 
 
+def _leaning(measure: str, q: float) -> Column:
+    """A quantile of a group, drawn towards its language's and that towards the corpus's by their sizes."""
+    quantile = lambda level: F.kll_sketch_get_quantile_double(F.col(level)[measure], F.lit(q))
+    weight = lambda level: F.col(level)["n"] / (F.col(level)["n"] + HALF_WEIGHT)
+    language = weight("by_lang") * quantile("by_lang") + (1 - weight("by_lang")) * quantile("overall")
+    return weight("own") * quantile("own") + (1 - weight("own")) * language
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts and verdict of every document.
 

@@ -190,6 +190,17 @@ def test_quality_limits_follow_the_group(spark):
     assert (kept[900], kept[901], kept[902]) == ((False, False), (True, False), (True, False))
 
 
+def test_the_same_text_passes_in_one_group_and_fails_in_another(spark):
+    """A source of code-like texts has symbols in all of them; elsewhere so many are an outlier."""
+    marked = lambda i, n: " ".join(w + "$" * (j % 10 < n) for j, w in enumerate(sentence(i, 80).split()))
+    rows = [(i, sentence(i, 80), "en", "prose") for i in range(2400)] + [(5000 + i, marked(i, i % 8), "en", "code") for i in range(400)]
+    rows += [(9000, marked(1, 6), "en", "prose"), (9001, marked(1, 6), "en", "code")]
+    docs = table(spark, rows)
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs).where("doc_id >= 9000").collect()}
+    assert kept == {9000: False, 9001: True}
+    assert quality.judge_quality(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 3), (3, 2)])
 def test_neighbours_on_the_curve_are_neighbours_in_space(spark, dimensions, bits):
     cells = spark.range(1 << bits * dimensions).select(F.array(*[F.expr(f"int(shiftright(id, {bits * d}) & {(1 << bits) - 1})") for d in range(dimensions)]).alias("cell"))
@@ -214,7 +225,27 @@ def test_licenses_need_the_right_wording(spark):
     found = licenses.find_licenses(table(spark, [(1, text, "en", "a"), *odd_rows()])).collect()
     assert [(r["doc_id"], r["line"], r["license"]) for r in found] == [(1, 1, "Apache-2.0")]
     matcher = licenses.LicenseMatcher(licenses.TEMPLATES)
-    assert all(matcher.match(t)[0] == name for name, t in licenses.TEMPLATES.items())
+    assert all(list(matcher.notices(t))[0].license == name for name, texts in licenses.TEMPLATES.items() for t in texts)
+
+
+def test_licenses_are_found_inside_prose_and_across_lines(spark):
+    """Also as comments in code, with holders named, several in one text, and next to a very long text."""
+    cases = [(name, " ".join(t.split()).replace("___", "Some Holder")) for name, texts in licenses.TEMPLATES.items() for t in texts]
+    wrapped = lambda t: " ".join(f"\n * {w}" if i % 8 == 7 else w for i, w in enumerate(t.split()))
+    fill = sentence(1, 70)
+    rows = [(i, f"{fill} {form(t)} {fill}", "en", "a") for i, (_, t) in enumerate(cases) for form in (str, wrapped)]
+    rows.append((900, "\n".join(t for _, t in cases) + "\n" + sentence(2, 30_000), "en", "a"))
+    found = {}
+    for r in licenses.find_licenses(table(spark, rows)).orderBy("doc_id", "line").collect():
+        found.setdefault(r["doc_id"], []).append(r["license"])
+    assert found == {i: [name] * 2 for i, (name, _) in enumerate(cases)} | {900: [name for name, _ in cases]}
+
+
+def test_licenses_of_another_version_or_family_are_told_apart():
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES)
+    names = lambda t: [n.license for n in matcher.notices(t)]
+    assert names("under the GNU Affero General Public License, version 3, or the GNU General Public License, version 2") == ["AGPL-3.0", "GPL-2.0"]
+    assert names("Apache License, Version 1.1. The license fee of the Beta License is due. Copyright 2020 by nobody") == []
 
 
 def test_cached_encoding_equals_the_tokenizer():

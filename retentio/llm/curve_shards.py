@@ -7,11 +7,12 @@ each shard covers a narrow range of every one of them and readers can skip files
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from retentio.llm.stored import stored
+from retentio.operators.ranking import running_sum
 
 BITS = 5
 SHARDS = 24
@@ -25,6 +26,8 @@ def hilbert_index(cell: str, dimensions: int, bits: int = BITS) -> str:
     From the highest bit down, the curve's sub-cubes are turned back into standard position; a
     Gray code then orders the corners, and the bits of all dimensions are interleaved.
     """
+    if dimensions == 1:
+        return f"cast({cell}[0] as bigint)"
     last = dimensions - 1
     turns = ", ".join(f"named_struct('q', {1 << b}, 'd', {d})" for b in range(bits - 1, 0, -1) for d in range(dimensions))
     # Either the first axis is inverted below the bit, or it swaps its lower bits with axis d.
@@ -40,11 +43,18 @@ def hilbert_index(cell: str, dimensions: int, bits: int = BITS) -> str:
     return f"element_at(transform(transform(array({gray}), x -> transform(x, v -> v ^ {flip})), y -> {woven}), 1)"
 
 
-def _number(dimension: str, kind: str) -> Column:
-    """A number in the order of the values; strings go by their first six bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(dimension, "utf-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(dimension).cast("double")
+def _text_cuts(values: DataFrame, shares: list[float]) -> DataFrame:
+    """One row with an array of the texts that stand at these shares of all rows in text order.
+
+    Rows are counted per distinct value first, so a frequent value costs no more than a rare one.
+    """
+    counts = values.where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    counts = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "values")
+    through = running_sum(counts, [], ["value"], {"through": "n"}, bucket=F.col("part"))
+    total = counts.agg(F.sum("n").alias("total"))
+    places = F.filter(F.array(*[F.lit(s) for s in shares]), lambda s: (s * F.col("total") > F.col("through") - F.col("n")) & (s * F.col("total") <= F.col("through")))
+    cuts = through.crossJoin(F.broadcast(total)).select("value", F.explode(places).alias("share"))
+    return cuts.agg(F.sort_array(F.collect_list("value")).alias("cuts"))
 
 
 def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("lang", "source", "n_chars"), shards: int = SHARDS) -> DataFrame:
@@ -61,10 +71,13 @@ def shard_documents(docs: DataFrame, dimensions: tuple[str, ...] = ("lang", "sou
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.xxhash64("doc_id", "text").alias("row_hash"),
-        *[_number(d, kinds[d]).alias(f"axis_{i}") for i, d in enumerate(dimensions)],
+        *[(F.col(d) if kinds[d] == "string" else F.col(d).cast("double")).alias(f"axis_{i}") for i, d in enumerate(dimensions)],
     )
-    cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    bounds = rows.agg(*[F.percentile_approx(f"axis_{i}", cuts, 1000).alias(f"cuts_{i}") for i in range(len(dimensions))])
+    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    numbers = [i for i, d in enumerate(dimensions) if kinds[d] != "string"]
+    bounds = rows.agg(F.count("*").alias("n"), *[F.percentile_approx(f"axis_{i}", shares, 1000).alias(f"cuts_{i}") for i in numbers])
+    for i in set(range(len(dimensions))) - set(numbers):
+        bounds = bounds.crossJoin(_text_cuts(rows.select(F.col(f"axis_{i}").alias("value")), shares).withColumnRenamed("cuts", f"cuts_{i}"))
     step = lambda i: F.coalesce(F.size(F.filter(f"cuts_{i}", lambda c: c <= F.col(f"axis_{i}"))), F.lit(0))
     cell = F.array(*[F.when(F.col(f"axis_{i}").isNull(), 0).otherwise(step(i)) for i in range(len(dimensions))])
     placed = rows.crossJoin(F.broadcast(bounds)).withColumn("cell", cell).withColumn("curve_index", F.expr(hilbert_index("cell", len(dimensions))))

@@ -8,6 +8,9 @@ sums and tables, say little without them and must agree in the values too.
 
 A capitalised word that opens a sentence may be a name or not, so windows are cut for both readings.
 
+Items of five to seven words are sought with windows of their own length, which must agree in the
+values.  Still shorter ones say too little to be sought inside a text.
+
 A bitmap of fixed size holds the benchmark's windows and spares the join nearly all windows of
 the documents; the join itself stays exact, however large the benchmark is.
 """
@@ -25,6 +28,8 @@ from retentio.llm.stored import stored
 from retentio.llm.wordscan import LAST, Words, characters, mix, scan, windows
 
 WINDOW = 8
+#: An item of fewer words counts only where it is the whole text.
+SHORTEST = 5
 BITMAP_SLOTS = 1 << 22
 #: So many words of an item in a document count as a leak, or this share of a shorter item.
 LEAK_WORDS, LEAK_SHARE = 13, 0.8
@@ -92,14 +97,22 @@ def _readings(codes: np.ndarray, values: np.ndarray, possible: np.ndarray, bound
         yield reading, own_values, found[new], owner[new], start[new]
 
 
+def _short_windows(codes: np.ndarray, values: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of fewer words than usual (hash, text, first word) with their values, of texts that have so many words."""
+    found, owner, start = windows(mix(codes + mix(values)), bounds, size)
+    long_enough = np.diff(bounds)[owner] >= size
+    return found[long_enough], owner[long_enough], start[long_enough]
+
+
 def _unit_hashes() -> np.ndarray:
     return next(scan([" ".join(UNITS)])).hashes
 
 
-def _template_windows(texts: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
+def _template_windows(texts: DataFrame, key: str, bitmap: np.ndarray | None = None, short: list[int] | None = None) -> DataFrame:
     """(key, window, at, slots, n_words, opened): every window, or those that a bitmap lets through.
 
-    ``opened``: a word that opens a sentence is read as a name.
+    ``opened``: a word that opens a sentence is read as a name.  ``short``: lengths of further windows
+    below the usual one; by default each short text adds one of its own length.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +120,12 @@ def _template_windows(texts: DataFrame, key: str, bitmap: np.ndarray | None = No
             keys = batch.column(0)
             for block in scan(batch.column(1).to_pylist()):
                 codes, plain_values, possible, bounds = template(block)
-                for reading, values, found, owner, start in _readings(codes, plain_values, possible, bounds):
+                cuts = [(*r, WINDOW) for r in _readings(codes, plain_values, possible, bounds)]
+                for size in range(SHORTEST, WINDOW) if short is None else short:
+                    found, owner, start = _short_windows(codes, plain_values, bounds, size)
+                    own = np.diff(bounds)[owner] == size if short is None else slice(None)
+                    cuts.append((0, plain_values, found[own], owner[own], start[own], size))
+                for reading, values, found, owner, start, size in cuts:
                     if bitmap is not None:
                         slot = found % np.uint64(BITMAP_SLOTS)
                         passed = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -116,6 +134,7 @@ def _template_windows(texts: DataFrame, key: str, bitmap: np.ndarray | None = No
                         continue
                     slots = np.concatenate((values, np.zeros(WINDOW, np.uint64)))[start[:, None] + np.arange(WINDOW)]
                     slots[start[:, None] + np.arange(WINDOW) >= bounds[owner + 1][:, None]] = 0
+                    slots[:, size:] = 0
                     yield pa.RecordBatch.from_arrays(
                         [
                             keys.take(pa.array(owner + block.first)),
@@ -136,7 +155,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``words`` counts the item's words found, ``changed`` the values that differ from the item's.
     ``row_key`` is a hash of doc_id and text, for documents whose doc_id is null or repeated.  Null
-    texts match nothing.  An item of fewer than eight words only matches a text of just its words.
+    texts match nothing.  An item of fewer than five words only matches a text of just its words.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     items = stored(_template_windows(items, "item_id"), "item-windows")
@@ -144,8 +163,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits = np.zeros(BITMAP_SLOTS, np.uint8)
     bits[used] = 1
     bitmap = np.packbits(bits, bitorder="little")
+    short = [r["n_words"] for r in items.where(f"n_words >= {SHORTEST} and n_words < {WINDOW}").select("n_words").distinct().collect()]
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    found = _template_windows(rows, "row_key", bitmap).select("row_key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"), F.col("opened").alias("doc_opened"))
+    found = _template_windows(rows, "row_key", bitmap, short).select("row_key", "window", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"), F.col("opened").alias("doc_opened"))
     found = found.distinct().join(items, "window")  # repeated rows hold the same windows
     # A passage keeps its distance from the item's words, so each occurrence is judged by itself.
     # It is judged without the words that may be names and once more with them, so they can only add leaks.

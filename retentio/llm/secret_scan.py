@@ -1,10 +1,11 @@
 """Leaked credentials in documents: a random forest removes the false positives of a broad search.
 
-The search takes every run of at least 12 letters, digits and ``+ / _ -`` that holds a digit.  Most
-of what it finds is harmless: account numbers, file names, identifiers.  Findings whose form
-settles the matter are labelled by rules (``label``), and the forest learns from them to judge the
-rest by length, character transitions, dictionary coverage, path and neighbouring words.  It never
-sees the rules themselves.
+The search takes every value after a credential's name and ``=`` or ``:``, whatever its length and
+characters, and every run of at least 12 letters, digits and ``+ / _ -`` that holds a digit.  Most of
+what it finds is harmless: account numbers, file names, ordinary words.  The forest learns from
+labelled findings to tell them apart by length, character transitions, dictionary coverage, path and
+neighbouring words.  Labels come from a table of reviewed findings; without one, rules label the
+findings whose form settles the matter.
 
 Everything runs as DataFrame functions and MLlib, inside the JVM.
 """
@@ -19,26 +20,27 @@ from pyspark.sql import functions as F
 
 from retentio.llm.stored import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{12,}"
 CONTEXT_CHARS = 40
 MASK = "[secret removed]"
 
 #: Issuers' key formats and assignments to a credential's name: certainly secret.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{20,}|sk_live_[0-9A-Za-z]{24,}|glpat-[0-9A-Za-z_-]{20})$"
 CREDENTIAL = r"(?i)(password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|private[_-]?key)"
-ASSIGNED = CREDENTIAL + r"[a-z_-]{0,12}[\"']?\s{0,3}[:=]{1,2}\s{0,3}[\"']?$"
+NAMED = CREDENTIAL + r"[A-Za-z_-]{0,12}[\"']?\s{0,3}[:=]{1,2}\s{0,3}"
+ASSIGNED = NAMED + r"[\"']?$"
+#: The short look back comes first and spares most places the long one.
+VALUE = rf"(?<=[:=]\s{{0,3}}[\"'])(?<={NAMED}[\"'])[^\"'\r\n]+(?=[\"'])|(?<=[:=]\s{{0,3}})(?<={NAMED})[^\s\"',;:=]+"
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}"
+CANDIDATE = f"{VALUE}|{RUN}"
 #: Plain numbers, dates, telephone numbers, paths of words and repeated characters: certainly harmless.
 HARMLESS = r"^([0-9+/_-]+|(.)\2{11,}|[a-z]+([/_-][a-z]+)*[/_-]?[0-9]{1,4})$"
 PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|your[_-]|xxxx|12345678)"
 
-WORDS = """
-    access account admin api app auth backup base build cache changeme check client cloud code config data database
-    default demo dev docs dummy email example file foo group hash host image index item key lib list local login main
-    master model name node order page pass password path placeholder private prod public release report root sample
-    script secret server service session source staging storage system table temp test token update user value version your
-""".split()
+#: A piece of a finding is a word if it stands alone in at least one of so many texts.
+WORD_TEXTS = 10_000
+PIECE = "[a-z]{3,}"
 
-FEATURES = ["length", "letters", "digits", "capitals", "transitions", "letter_transitions", "distinct", "coverage", "test_path", "credential_near", "assigned", "quoted", "placeholder_near"]
+FEATURES = ["length", "letters", "digits", "capitals", "transitions", "letter_transitions", "distinct", "coverage", "test_path", "credential_near", "quoted", "words_near"]
 
 
 def candidate_findings(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -53,13 +55,29 @@ def candidate_findings(docs: DataFrame, path: str = "source") -> DataFrame:
     found = found.select("doc_id", "row_key", "path", "around", F.posexplode("findings").alias("number", "finding"))
     before, after = F.col("around")[F.col("number")]["before"], F.col("around")[F.col("number") + 1]["after"]
     found = found.select("doc_id", "row_key", "path", "number", "finding", before.alias("before"), after.alias("after"))
-    return found.select("doc_id", "row_key", "number", "finding", _label().alias("label"), *[c.cast("double").alias(n) for n, c in _features().items()])
+    found = found.select("doc_id", "row_key", "number", "finding", _label().alias("label"), *[c.cast("double").alias(n) for n, c in _features().items()])
+    return _with_coverage(stored(found, "candidates"), docs)
+
+
+def _with_coverage(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``coverage``: the share of a finding's characters in pieces that occur as words in the documents."""
+    pieces = found.select("finding").distinct().select("finding", F.explode(F.regexp_extract_all(F.lower("finding"), F.lit(PIECE), F.lit(0))).alias("word"))
+    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), "[^a-z0-9_]+"))).alias("word")).where(F.length("word") >= 3)
+    # Texts count once per word and are added up before the shuffle, so frequent words cost no more than rare ones.
+    known = words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") * WORD_TEXTS >= docs.count()).select("word")
+    covered = pieces.join(known, "word").groupBy("finding").agg(F.sum(F.length("word")).alias("covered"))
+    share = F.coalesce(F.col("covered") / F.length("finding"), F.lit(0.0))
+    return found.join(covered, "finding", "left").withColumn("coverage", share).drop("covered")
 
 
 def _label() -> Column:
-    """1: certainly a secret, 0: certainly not, null: for the forest to decide."""
+    """1: certainly a secret, 0: certainly not, null: for the forest to decide.
+
+    A bare word after ``password:`` may be prose, so only quoted values and those with a digit are certain.
+    """
     finding, before = F.col("finding"), F.col("before")
-    return F.when(finding.rlike(PLACEHOLDER), 0.0).when(finding.rlike(ISSUED), 1.0).when(finding.rlike(HARMLESS), 0.0).when(before.rlike(ASSIGNED), 1.0)
+    certain = before.rlike(ASSIGNED) & (before.rlike("[\"']$") | finding.rlike("[0-9]"))
+    return F.when(finding.rlike(PLACEHOLDER), 0.0).when(finding.rlike(ISSUED), 1.0).when(finding.rlike(HARMLESS), 0.0).when(certain, 1.0)
 
 
 def _features() -> dict[str, Column]:
@@ -71,7 +89,6 @@ def _features() -> dict[str, Column]:
     for kind, sign in (("[0-9]", "#"), ("[AEIOU]", "^"), ("[A-Z]", "%"), ("[aeiou]", "a"), ("[b-z]", "b")):
         kinds = F.regexp_replace(kinds, kind, sign)
     runs = lambda x: F.length(F.regexp_replace(x, r"(.)\1+", "$1")) / length
-    words = "|".join(sorted(WORDS, key=len, reverse=True))
     return {
         "length": length,
         "letters": share("A-Za-z"),
@@ -80,12 +97,10 @@ def _features() -> dict[str, Column]:
         "transitions": runs(F.regexp_replace(kinds, r"[\^%ab]", "x")),
         "letter_transitions": runs(kinds),
         "distinct": F.size(F.array_distinct(F.split(finding, ""))) / length,
-        "coverage": 1 - F.length(F.regexp_replace(F.lower(finding), words, "")) / length,
         "test_path": F.coalesce(F.col("path").rlike(r"(?i)(test|example|sample|fixture|mock|docs?/)"), F.lit(False)).cast("int"),
         "credential_near": before.rlike(CREDENTIAL).cast("int"),
-        "assigned": before.rlike(r"[:=]\s{0,3}[\"']?$").cast("int"),
         "quoted": (before.rlike("[\"']$") & after.rlike("^[\"']")).cast("int"),
-        "placeholder_near": F.concat_ws(" ", before, after).rlike(PLACEHOLDER).cast("int"),
+        "words_near": F.size(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(r"\b[a-z]{2,}\b"), F.lit(0))),
     }
 
 
@@ -111,14 +126,23 @@ def judge_findings(findings: DataFrame, labelled: DataFrame | None = None, max_r
     return model.transform(assembler.transform(findings)).select(*columns, probability.alias("probability"), (probability >= least).alias("is_secret"))
 
 
-def scan_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every candidate of the documents with the forest's verdict."""
-    return judge_findings(stored(candidate_findings(docs, path), "findings"))
+def scan_secrets(docs: DataFrame, path: str = "source", reviewed: DataFrame | None = None) -> DataFrame:
+    """Every candidate of the documents with the forest's verdict.
+
+    ``reviewed`` (doc_id, finding, label) holds findings that people have judged, 1 for a secret; the
+    forest then learns from these alone.
+    """
+    findings = stored(candidate_findings(docs, path), "findings")
+    labelled = None
+    if reviewed is not None:
+        judged = reviewed.groupBy("doc_id", "finding").agg(F.max(F.col("label").cast("double")).alias("label"))
+        labelled = stored(findings.drop("label").join(judged, ["doc_id", "finding"]), "reviewed")
+    return judge_findings(findings, labelled)
 
 
-def remove_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
+def remove_secrets(docs: DataFrame, path: str = "source", reviewed: DataFrame | None = None) -> DataFrame:
     """All documents with all columns; secrets in their texts are replaced by a fixed mark."""
-    secrets = scan_secrets(docs, path).where("is_secret").groupBy("row_key").agg(F.collect_set("finding").alias("secrets"))
+    secrets = scan_secrets(docs, path, reviewed).where("is_secret").groupBy("row_key").agg(F.collect_set("finding").alias("secrets"))
     secrets = stored(secrets, "secrets")
     longest_first = F.transform(F.sort_array(F.transform("secrets", lambda x: F.struct(F.length(x).alias("n"), x.alias("x"))), asc=False), lambda s: s["x"])
     cleaned = F.aggregate(longest_first, F.col("row.text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))

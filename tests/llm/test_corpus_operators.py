@@ -125,6 +125,15 @@ def test_items_made_of_numbers_are_found_by_their_values(spark):
     assert leaked_ids(docs, item) == {0}
 
 
+def test_short_items_are_found_inside_texts(spark):
+    item = "Which river flows through old Vienna?"
+    fill = sentence(5, 30)
+    texts = [f"{fill} which river flows through old Vienna {fill}", item, item.replace("Vienna", "Prague") + fill, "Which river flows through", fill]
+    docs = table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])
+    assert leaked_ids(docs, item) == {0, 1}
+    assert leaked_ids(docs, "Which river flows through") == {3}
+
+
 def test_changed_names_that_open_sentences_are_found(spark):
     item = "Anna has 5 red apples. Anna gives 2 to Ben. Ben eats one at home. Anna buys 3 more pears. How many are left?"
     changed = item.replace("Anna", "Tom").replace("Ben", "Max").replace("5", "7")
@@ -172,6 +181,37 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert secret_scan.scan_secrets(docs.limit(0)).count() == 0
 
 
+def test_every_assigned_value_is_a_candidate(spark):
+    """Short, without digits, with odd characters, in quotes with spaces, and very long; all made up."""
+    values = {
+        'password = "Tr0ub4dor"': "Tr0ub4dor",
+        'secret: "correct-horse-battery"': "correct-horse-battery",
+        "pwd=hunter2!forest99": "hunter2!forest99",
+        "db_password: 'four plain words here'": "four plain words here",
+        "API_KEY=" + "x" * 500 + "7": "x" * 500 + "7",
+    }
+    rows = [(i, f"{sentence(i, 9)} {t} {sentence(i, 3)}", "en", "a") for i, t in enumerate(values)] + [(9, "the total: 12 apples, a = b", "en", "a")]
+    found = {r["doc_id"]: r["finding"] for r in secret_scan.candidate_findings(table(spark, rows)).collect()}
+    assert found == dict(enumerate(values.values()))
+
+
+def test_reviewed_findings_correct_what_the_rules_take_for_secrets(spark):
+    """Made-up tokens: checksums in upper case pass the rules, but reviewers know them as harmless."""
+    rng = random.Random(5)
+    rows, harmless = [], set()
+    for i in range(120):
+        value = "".join(rng.choices("0123456789abcdef", k=40))
+        if i % 2:
+            value = value.upper()
+            harmless.add(value)
+        rows.append((i, f'{sentence(i, 9)} token = "{value}" {sentence(i, 3)}', "en", "a"))
+    docs = table(spark, rows)
+    by_rules = {r["finding"] for r in secret_scan.scan_secrets(docs).where("is_secret").collect()}
+    reviewed = spark.createDataFrame([(i, t.split('"')[1], 1 - i % 2) for i, t, *_ in rows[:80]], "doc_id long, finding string, label int")
+    found = {r["doc_id"] for r in secret_scan.scan_secrets(docs, reviewed=reviewed).where("is_secret").collect()}
+    assert harmless <= by_rules and found == set(range(0, 120, 2))
+
+
 def test_repeated_words_match_a_plain_count(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices("abcd", k=rng.randint(0, 60))) for _ in range(60)] + ["a\n\na\nb", "   ", None]
@@ -220,6 +260,17 @@ def test_shards_are_even_and_gapless(spark):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_long_source_names_keep_their_order_on_the_curve(spark):
+    """Names that differ only at the end, one of them with a third of all rows, and some without a name."""
+    source = lambda i: None if i % 50 == 0 else f"https://site{0 if i % 3 == 0 else i % 8}.example.org/feed"
+    rows = [(i, sentence(i % 9, 5), "en", source(i)) for i in range(2400)]
+    docs = table(spark, rows)
+    found = curve_shards.shard_documents(docs, ("source",), 8).join(docs.select("doc_id", "source"), "doc_id").collect()
+    by_rank = [r["source"] or "" for r in sorted(found, key=lambda r: (r["shard"], r["slot"]))]
+    assert by_rank == sorted(by_rank) and len(by_rank) == 2400
+    assert curve_shards.shard_documents(docs.limit(0)).count() == 0
+
+
 def test_licenses_need_the_right_wording(spark):
     text = "intro\nlicensed under the Apache license, version 2.0\nLicensed under the Beta License, Version 2.0.\nOur license to operate was renewed"
     found = licenses.find_licenses(table(spark, [(1, text, "en", "a"), *odd_rows()])).collect()

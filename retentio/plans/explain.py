@@ -12,9 +12,11 @@ grouped Spark jobs partitioned by customer or feature.
 from __future__ import annotations
 
 import math
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -459,15 +461,77 @@ def explanation_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # Model-agnostic sampled attributions
 
 
+#: Pairs of a row and a feature order that walk down the trees together.
+PAIRS_AT_ONCE = 2_000
+
+
+def hybrid_outputs(trees: list[dict], x: np.ndarray, z: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Summed tree values of all hybrids of each pair of rows, one column per L from 0 to the number of features.
+
+    Hybrid L takes the features with a ``rank`` below L from ``x`` and the others from ``z``.  A walk
+    down a tree stands for a range of hybrids; it parts only at nodes where the two rows go different
+    ways, so hybrids that end in the same leaf are scored together.
+    """
+    n, m = x.shape
+    first = np.cumsum([0, *[len(t["left"]) for t in trees]])
+    left, right = (np.concatenate([np.where(t[side] < 0, -1, t[side] + at) for t, at in zip(trees, first)]) for side in ("left", "right"))
+    feature, threshold = (np.concatenate([t[part] for t in trees]) for part in ("feature", "threshold"))
+    value = np.concatenate([t["value"] * t["weight"] for t in trees])
+    changes = np.zeros(n * (m + 2))
+    row, node = np.repeat(np.arange(n), len(trees)), np.tile(first[:-1], n)
+    low, high = np.zeros(len(row), int), np.full(len(row), m)
+    while len(row):
+        leaf = left[node] < 0
+        at, v = row[leaf] * (m + 2), value[node[leaf]]
+        changes += np.bincount(at + low[leaf], v, len(changes)) - np.bincount(at + high[leaf] + 1, v, len(changes))
+        row, node, low, high = (a[~leaf] for a in (row, node, low, high))
+        cell, cut = row * m + feature[node], threshold[node]
+        x_left, z_left, turn = x.ravel()[cell] <= cut, z.ravel()[cell] <= cut, rank.ravel()[cell]
+        parts = x_left != z_left
+        x_low = np.where(parts, np.maximum(low, turn + 1), low)
+        z_high = np.minimum(high, turn)
+        by_x, by_z = x_low <= high, parts & (low <= z_high)
+        node = np.concatenate((np.where(x_left, left[node], right[node])[by_x], np.where(z_left, left[node], right[node])[by_z]))
+        row = np.concatenate((row[by_x], row[by_z]))
+        low, high = np.concatenate((x_low[by_x], low[by_z])), np.concatenate((high[by_x], z_high[by_z]))
+    return changes.reshape(n, m + 2).cumsum(1)[:, :-1]
+
+
+def _sampled_by_trees(fitted: FittedChurnModel, trees: list[dict], scale: float, rows: DataFrame, background: np.ndarray) -> DataFrame:
+    """(customerID, fi, attribution) of ``rows`` (customerID, x, picks, draws), each explained within its own task."""
+    m = len(fitted.features)
+    link = (lambda s: scale * s) if fitted.kind == "random_forest" else (lambda s: 1 / (1 + np.exp(-scale * s)))
+
+    def explain(batches):
+        for batch in batches:
+            n = len(batch)
+            flat = lambda name: batch.column(name).flatten()
+            x = flat("x").to_numpy(zero_copy_only=False).reshape(n, m)
+            picks = flat("picks").to_numpy(zero_copy_only=False).reshape(n, -1)
+            k = picks.shape[1]
+            order = np.argsort(flat("draws").to_numpy(zero_copy_only=False).reshape(n * k, m), axis=1, kind="stable")
+            rank = np.argsort(order, axis=1)
+            step = max(PAIRS_AT_ONCE // k, 1)
+            found = []
+            for at in range(0, n, step):
+                some = slice(at * k, min(at + step, n) * k)
+                p = link(hybrid_outputs(trees, np.repeat(x[at : at + step], k, axis=0), background[picks[at : at + step].ravel()], rank[some]))
+                found.append(np.take_along_axis(np.diff(p, axis=1), rank[some], 1).reshape(-1, k, m).mean(1))
+            ids = batch.column("customerID").take(pa.array(np.repeat(np.arange(n), m)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(np.tile(np.arange(m, dtype=np.int32), n)), pa.array(np.concatenate(found).ravel())], ["customerID", "fi", "attribution"])
+
+    return rows.mapInArrow(explain, "customerID string, fi int, attribution double")
+
+
 def sampled_rows(spark: SparkSession, fitted: FittedChurnModel, explain_base: DataFrame, background_base: DataFrame,
                  n_permutations: int = 10, n_background: int = 200, seed: int = 42) -> DataFrame:
     """Permutation-sampled attributions (Strumbelj and Kononenko) of any fitted churn model.
 
     For each row and sampled feature order, hybrid rows take the first L features of the
     order from the row and the rest from a hash-chosen background row (at most
-    ``n_background`` of them, broadcast); the model scores every hybrid row in one
-    distributed transform, and each feature's attribution is the mean change in churn
-    probability when it switches to the row's value.
+    ``n_background`` of them), and each feature's attribution is the mean change in churn
+    probability when it switches to the row's value.  Tree ensembles score all hybrids of a
+    row within its task; other models score them as rows of one distributed transform.
     """
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
@@ -485,16 +549,26 @@ def sampled_rows(spark: SparkSession, fitted: FittedChurnModel, explain_base: Da
 
     bg = background_base.withColumn("_h", hash_unit(f"{seed}:background:", "customerID"))
     bg = row_rank(bg, [], ["_h", "customerID"], name="_b", bucket=hash_bucket("_h")).where(F.col("_b") <= n_background)
-    bg = as_array(bg, ["_b"]).select((F.col("_b") - 1).cast("int").alias("b"), F.col("x").alias("z"))
+    bg = as_array(bg, ["_b"]).select((F.col("_b") - 1).cast("int").alias("b"), F.col("x").alias("z")).persist()
     n_bg = bg.count()
     rows = as_array(explain_base, ["customerID"])
-    perm = rows.select("customerID", "x", F.explode(F.sequence(F.lit(0), F.lit(n_permutations - 1))).alias("k"))
-    key = F.concat_ws(":", F.col("customerID"), F.col("k"))
-    perm = perm.withColumn("b", (hash_unit(f"{seed}:pick:", key) % n_bg).cast("int"))
     # Feature order: features sorted by a hash of (row, permutation, feature).
-    order = F.transform(F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(m - 1)),
-                                                 lambda i: F.struct(hash_unit(f"{seed}:perm:", F.concat_ws(":", key, i)).alias("h"), i.alias("i")))),
-                        lambda s: s["i"])
+    pick = lambda key: (hash_unit(f"{seed}:pick:", key) % n_bg).cast("int")
+    draws = lambda key: F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda i: hash_unit(f"{seed}:perm:", F.concat_ws(":", key, i)))
+    key = lambda k: F.concat_ws(":", F.col("customerID"), k)
+    permutations = F.sequence(F.lit(0), F.lit(n_permutations - 1))
+    base_value = fitted.model.transform(bg.withColumn("features", array_to_vector("z"))).agg(F.avg(vector_to_array("probability")[1])).first()[0]
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("fi") + 1)
+    result = ["customerID", name_of.alias("feature"), "attribution", F.lit(base_value).alias("base_value")]
+    if fitted.kind in ("random_forest", "gradient_boosting"):
+        trees, scale, _ = ensemble_trees(spark, fitted, work_dir(spark, "explain", "sampled", uuid4().hex))
+        background = np.array([r["z"] for r in bg.orderBy("b").collect()])
+        rows = rows.select("customerID", "x", F.transform(permutations, lambda k: pick(key(k))).alias("picks"), F.flatten(F.transform(permutations, lambda k: draws(key(k)))).alias("draws"))
+        return _sampled_by_trees(fitted, trees, scale, rows, background).select(*result)
+
+    perm = rows.select("customerID", "x", F.explode(permutations).alias("k"))
+    perm = perm.withColumn("b", pick(key(F.col("k"))))
+    order = F.transform(F.array_sort(F.arrays_zip(draws(key(F.col("k"))).alias("h"), F.sequence(F.lit(0), F.lit(m - 1)).alias("i"))), lambda s: s["i"])
     perm = perm.withColumn("order", order)
     rank_of = F.transform(F.sequence(F.lit(0), F.lit(m - 1)), lambda i: F.array_position(F.col("order"), i) - 1)
     perm = perm.withColumn("rank_of", rank_of).join(F.broadcast(bg), "b")
@@ -506,10 +580,7 @@ def sampled_rows(spark: SparkSession, fitted: FittedChurnModel, explain_base: Da
     w = Window.partitionBy("customerID", "k").orderBy("L")
     steps = p.withColumn("delta", F.lead("p").over(w) - F.col("p")).where(F.col("L") < m)
     steps = steps.select("customerID", F.element_at("order", F.col("L") + 1).alias("fi"), "delta")
-    attr = steps.groupBy("customerID", "fi").agg(F.avg("delta").alias("attribution"))
-    base_value = fitted.model.transform(bg.withColumn("features", array_to_vector("z"))).agg(F.avg(vector_to_array("probability")[1])).first()[0]
-    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("fi") + 1)
-    return attr.select("customerID", name_of.alias("feature"), "attribution", F.lit(base_value).alias("base_value"))
+    return steps.groupBy("customerID", "fi").agg(F.avg("delta").alias("attribution")).select(*result)
 
 
 def sampled_attributions(spark: SparkSession, tables_dir: str, kind: str = "random_forest", n_permutations: int = 10) -> DataFrame:

@@ -67,3 +67,19 @@ def test_waterfall_and_top_factors_follow_the_attributions(spark):
     assert [r["feature"] for r in top] == ["f11", "f10", "f9"]
     assert top[0]["direction"] == "decreases_risk" and top[0]["magnitude"] == "very_high"
     assert top[0]["churn_probability"] is None
+
+
+@pytest.mark.parametrize("kind", ["gradient_boosting", "random_forest"])
+def test_hybrid_rows_are_scored_like_whole_rows(spark, tmp_path, kind):
+    rng = np.random.default_rng(1)
+    X = rng.integers(0, 4, size=(200, 5)).astype(float)
+    y = ((X[:, 0] + X[:, 1] * X[:, 2] + rng.normal(size=200)) > 3).astype(float)
+    df = spark.createDataFrame([(float(a), Vectors.dense(b)) for a, b in zip(y, X)], ["label", "features"])
+    est = GBTClassifier(maxIter=5, maxDepth=4, seed=1) if kind == "gradient_boosting" else RandomForestClassifier(numTrees=6, maxDepth=5, seed=1)
+    fitted = FittedChurnModel(kind, est.fit(df), None, list("abcde"))
+    trees, scale, _ = explain.ensemble_trees(spark, fitted, str(tmp_path / "m"))
+    x, z, rank = X[:20], X[20:40], np.argsort(rng.random((20, 5)), axis=1)
+    outputs = scale * explain.hybrid_outputs(trees, x, z, rank)
+    for i, L in itertools.product(range(20), range(6)):
+        p = fitted.model.predictProbability(Vectors.dense(np.where(rank[i] < L, x[i], z[i])))[1]
+        assert outputs[i, L] == pytest.approx(p if kind == "random_forest" else math.log(p / (1 - p)), abs=1e-9)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -98,4 +99,8 @@ class Encoder:
 
 
 def _ids(tokenizer: Tokenizer, pieces: list[str]) -> list[bytes]:
-    return [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    ids = [array("I", x.ids) for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]  # numpy arrays take longer for a few ids
+    if sys.byteorder == "big":
+        for x in ids:
+            x.byteswap()
+    return [x.tobytes() for x in ids]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from retentio.llm.components import connected_components
 from retentio.llm.stored import stored
-from retentio.llm.wordscan import Words, mix, scan, windows
+from retentio.llm.wordscan import Words, mix, scan, short_batches, windows
 
 WINDOW_WORDS = 5
 BANDS, DRAWS = 14, 5
@@ -32,8 +32,10 @@ FREQUENCY_SLOTS = 1 << 16
 IDF_SHARE = 0.1
 #: In the first round so many members of a bucket are compared with all others.
 LEADERS = 8
-#: Bits of the map of windows that only one text has (16 MB).
-MAP_BITS = 1 << 27
+#: A window that so many texts have, or fewer, is rare.
+RARE = 8
+#: Places in each of the two maps of rare windows (together 16 MB).
+MAP_BITS = 1 << 26
 #: Texts are looked up by weight in steps of so many percent.
 WEIGHT_STEP = 3
 #: Covers rounding in sums of weights.
@@ -83,7 +85,7 @@ def window_weights(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_SLOTS + 1, np.int64)
-        for batch in batches:
+        for batch in short_batches(batches):
             for block in scan(batch.column(0).to_pylist()):
                 hashes, owner, _ = windows(block.hashes, block.bounds, WINDOW_WORDS)
                 slots = np.unique(owner * FREQUENCY_SLOTS + _slot(hashes)) % FREQUENCY_SLOTS
@@ -120,8 +122,12 @@ def _weighted_windows(block: Words, factors: np.ndarray) -> tuple[np.ndarray, np
 @cache
 def _gamma_quantiles() -> tuple[np.ndarray, np.ndarray]:
     """65,536 quantiles of the gamma distribution with shape 2, and their logarithms."""
-    at = np.linspace(1e-6, 20, 2_000_001)
-    values = np.interp((np.arange(65536) + 0.5) / 65536, 1 - np.exp(-at) * (1 + at), at).astype(np.float32)
+    values, wanted = np.zeros(65536, np.float32), (np.arange(65536) + 0.5) / 65536
+    for first in range(0, 2_000_000, 50_000):  # every task process does this, so it takes little memory
+        at = 1e-6 + np.arange(first, first + 50_001) * ((20 - 1e-6) / 2_000_000)
+        share = 1 - np.exp(-at) * (1 + at)
+        inside = (wanted >= share[0]) & (wanted < share[-1])
+        values[inside] = np.interp(wanted[inside], share, at)
     return values, np.log(values)
 
 
@@ -149,7 +155,7 @@ def _members(texts: DataFrame, factors: np.ndarray) -> DataFrame:
     """(bucket, text_key, size, central): the texts of every bucket that holds more than one."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             text_keys = batch.column(0).to_numpy()
             for block in scan(batch.column(1).to_pylist()):
                 owner, hashes, weights = _weighted_windows(block, factors)
@@ -180,7 +186,7 @@ def _linked(texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFram
     links = stored(_verified(texts, pairs, factors, threshold), "near-copies")
     labels = stored(connected_components(links).select(F.col("node").alias("text_key"), "component"), "components")
 
-    members = members.where(F.col("size") > LEADERS).select("bucket", "text_key").join(labels, "text_key", "left")
+    members = members.where(F.col("size") > LEADERS).select("bucket", "text_key", "central").join(labels, "text_key", "left")
     members = stored(members.withColumn("component", F.coalesce("component", "text_key")), "members")
     mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     members = stored(members.join(stored(mixed.select("bucket"), "mixed-buckets"), "bucket"), "members")
@@ -194,63 +200,109 @@ def _linked(texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFram
 def _similar_weights(members: DataFrame, texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
     """(a, b): pairs of ``members`` in a bucket, but not in a component, that may reach the threshold.
 
-    What two texts have in common weighs at most as much as the windows that either shares with any
-    text.  So a text with many windows of its own can only resemble clearly lighter ones, and one
-    with more still none.  Texts that merely share a passage drop out by this, without being paired.
+    Texts that share a window which few others have are paired by that window.  Any other two differ at
+    least by their rare windows and, by the triangle inequality, by as much as their distances from a
+    third text differ: the bucket's centre.  So members of a large family of edited copies are only
+    paired if they may be closer to each other than to its centre.
     """
-    weights = _shared_weights(texts.join(stored(members.select("text_key").distinct(), "wanted"), "text_key", "left_semi").dropDuplicates(["text_key"]), factors)
+    centres = members.groupBy("bucket").agg(F.max(F.struct("central", "text_key")).alias("best")).select("bucket", F.col("best.text_key").alias("centre"))
+    members = stored(members.join(stored(centres, "centres"), "bucket").select("bucket", "text_key", "component", "centre"), "members")
+    texts = stored(texts.join(stored(members.select("text_key").distinct(), "wanted"), "text_key", "left_semi").dropDuplicates(["text_key"]), "compared")
     least = threshold - SLACK
+    # Near copies differ at most by this share of their summed weight.
+    apart = (1 - least) / (1 + least)
+    rows = _from_centres(members.select("text_key", "component", "centre").distinct(), texts, factors).where("whole > 0")
+    rows = rows.withColumns({"far": F.col("rare") + F.col("off") - apart * F.col("whole"), "near": F.col("rare") - F.col("off") - apart * F.col("whole")})
+    rows = stored(rows, "distances")
+
+    # The map of rare windows bounds the length of these lists.
+    sharing = rows.select(F.explode("few").alias("window"), F.struct("text_key", "component", "whole").alias("x")).groupBy("window").agg(F.collect_set("x").alias("y"))
+    both = sharing.where("size(y) > 1").select(F.explode("y").alias("x"), "y").select("x", F.explode("y").alias("y"))
+    both = both.where((F.col("x.text_key") < F.col("y.text_key")) & (F.col("x.component") != F.col("y.component")))
+    both = both.where(F.least("x.whole", "y.whole") >= least * F.greatest("x.whole", "y.whole")).select(F.col("x.text_key").alias("a"), F.col("y.text_key").alias("b"))
+
+    rows = stored(_with_partners(members.join(rows.drop("few", "component"), ["text_key", "centre"])), "weighted-members")
     step = lambda w: F.floor(F.log(w) / np.log(1 + WEIGHT_STEP / 100)).cast("int")
-    rows = stored(members.join(stored(weights.where("whole > 0"), "weights"), "text_key"), "weighted-members")
     # The heavier text of a pair looks for the lighter one.
-    low, high = least * F.col("whole"), F.least("whole", (1 + least) / least * F.col("shared") - F.col("whole"))
-    seeking = rows.where(low <= high).select("bucket", "component", F.col("text_key").alias("heavy"), F.col("whole").alias("heavy_whole"), low.alias("low"), high.alias("high"), F.explode(F.sequence(step(low), step(high))).alias("step"))
-    found = rows.select("bucket", F.col("component").alias("other"), F.col("text_key").alias("light"), "whole", "shared", step(F.col("whole")).alias("step"))
-    enough = (1 + least) / least * F.col("shared") >= F.col("whole") + F.col("heavy_whole")
-    apart = (F.col("component") != F.col("other")) & F.col("whole").between(F.col("low"), F.col("high")) & enough
-    pairs = seeking.join(found, (seeking["bucket"] == found["bucket"]) & (seeking["step"] == found["step"]) & apart)
-    return pairs.select(F.least("heavy", "light").alias("a"), F.greatest("heavy", "light").alias("b")).distinct()
-
-
-def _shared_weights(texts: DataFrame, factors: np.ndarray) -> DataFrame:
-    """(text_key, whole, shared): weight of all windows of a text, and of those that other texts have too.
-
-    A map of fixed size tells the windows that only one text has.  Windows that fall on the same bit
-    count as shared, which can only add pairs to compare.
+    shared = F.col("whole") - F.col("rare")
+    low, high = least * F.col("whole"), F.least("whole", (1 + least) / least * shared - F.col("whole"))
+    seeking = rows.where(low <= high).select("bucket", F.struct("component", "text_key", "whole", "far", "near", low.alias("low"), high.alias("high")).alias("x"), F.explode(F.sequence(step(low), step(high))).alias("step"))
+    found = rows.select("bucket", F.struct("component", "text_key", "whole", "far", "near", shared.alias("shared")).alias("y"), step(F.col("whole")).alias("step"))
+    enough = (1 + least) / least * F.col("y.shared") >= F.col("x.whole") + F.col("y.whole")
+    close = (F.col("x.far") + F.col("y.near") <= 0) & (F.col("x.near") + F.col("y.far") <= 0)
+    fits = (F.col("x.component") != F.col("y.component")) & F.col("y.whole").between(F.col("x.low"), F.col("x.high")) & enough & close
+    pairs = seeking.join(found, (seeking["bucket"] == found["bucket"]) & (seeking["step"] == found["step"]) & fits)
+    return pairs.select(F.least("x.text_key", "y.text_key").alias("a"), F.greatest("x.text_key", "y.text_key").alias("b")).union(both).distinct()
+
+
+def _with_partners(rows: DataFrame) -> DataFrame:
+    """The rows for which ``far`` and ``near`` allow a partner in another component of their bucket."""
+    ends = ("far", "near")
+    lowest = stored(rows.groupBy("bucket", "component").agg(*[F.min(c).alias(c) for c in ends]), "lowest")
+    first = stored(lowest.groupBy("bucket").agg(*[F.min(F.struct(c, "component")).alias(f"first_{c}") for c in ends]), "lowest")
+    second = [F.min(F.when(F.col("component") != F.col(f"first_{c}.component"), F.col(c))).alias(f"second_{c}") for c in ends]
+    first = stored(lowest.join(first, "bucket").groupBy("bucket", "first_far", "first_near").agg(*second), "lowest")
+    other = lambda c: F.when(F.col("component") == F.col(f"first_{c}.component"), F.col(f"second_{c}")).otherwise(F.col(f"first_{c}.{c}"))
+    return rows.join(first, "bucket").where((F.col("far") + other("near") <= 0) & (F.col("near") + other("far") <= 0)).select(rows.columns)
+
+
+def _from_centres(pairs: DataFrame, texts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """``pairs(text_key, component, centre)`` with the weight of all windows of the text, that of its rare ones,
+    the distance from the centre by all other windows, and the rare windows that it may share.
+
+    A map of fixed size tells the windows that at most RARE texts have, and those that one has alone.
+    Windows that fall on the same place count together, which can only add pairs to compare.
     """
     place = lambda hashes: (hashes >> np.uint64(64 - MAP_BITS.bit_length() + 1)).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             for block in scan(batch.column(0).to_pylist()):
                 at, n = np.unique(place(_weighted_windows(block, factors)[1]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n)], ["at", "n"])
 
-    own = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).where("n = 1")
-    parts = own.select(F.bitmap_bucket_number(F.col("at") + 1).alias("part"), F.bitmap_bit_position(F.col("at") + 1).alias("bit"))
-    bits = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
-    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():  # at most the map's 16 MB
+    rare = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).where(F.col("n") <= RARE)
+    at = F.col("at") + F.when(F.col("n") > 1, MAP_BITS).otherwise(0) + 1
+    bits = np.zeros((2 * MAP_BITS // 32768, 4096), np.uint8)
+    rare = rare.select(F.bitmap_bucket_number(at).alias("part"), F.bitmap_bit_position(at).alias("bit"))
+    for part, found in rare.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():  # at most the map's 16 MB
         bits[part - 1] = np.frombuffer(found, np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(bits.ravel())
+    known = texts.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for block in scan(batch.column(1).to_pylist()):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short_batches(batches):
+            columns = [[], [], [], []]
+            centre = None
+            for block in scan([t for pair in zip(batch.column(4).to_pylist(), batch.column(3).to_pylist(), strict=True) for t in pair]):
                 owner, hashes, weights = _weighted_windows(block, factors)
                 at = place(hashes)
-                alone = shared.value[at >> 3] >> (at & 7) & 1
-                whole, rest = (np.bincount(owner, w, block.n_texts) for w in (weights, weights * (1 - alone)))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[block.first : block.first + block.n_texts]), pa.array(whole), pa.array(rest)], ["text_key", "whole", "shared"])
+                alone, few = (known.value[(at + start) >> 3] >> (at & 7) & 1 == 1 for start in (0, MAP_BITS))
+                cuts = np.searchsorted(owner, np.arange(block.n_texts + 1))
+                for i in range(block.n_texts):
+                    own = slice(cuts[i], cuts[i + 1])
+                    common = ~(alone[own] | few[own])
+                    rest = hashes[own][common], weights[own][common]
+                    if (block.first + i) % 2:
+                        whole, left = float(weights[own].sum()), float(rest[1].sum())
+                        off = left + float(centre[1].sum()) - 2 * common_weight(*rest, *centre)
+                        for column, value in zip(columns, (whole, whole - left, off, hashes[own][few[own]].view(np.int64))):
+                            column.append(value)
+                    else:
+                        centre = rest
+            found = [pa.array(c, pa.float64()) for c in columns[:3]] + [pa.array(columns[3], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *found], ["text_key", "component", "centre", "whole", "rare", "off", "few"])
 
-    return texts.select("text_key", "text").mapInArrow(weigh, "text_key long, whole double, shared double")
+    pairs = stored(pairs, "from-centres").join(texts.select("text_key", "text"), "text_key")
+    pairs = pairs.join(texts.select(F.col("text_key").alias("centre"), F.col("text").alias("centre_text")), "centre")
+    pairs = pairs.select("text_key", "component", "centre", "text", "centre_text")
+    return pairs.mapInArrow(measure, "text_key long, component long, centre long, whole double, rare double, off double, few array<long>")
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             alike = np.zeros(batch.num_rows, bool)
             texts = [t for pair in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True) for t in pair]
             left = None
@@ -273,9 +325,14 @@ def _verified(texts: DataFrame, pairs: DataFrame, factors: np.ndarray, threshold
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def common_weight(keys_a: np.ndarray, weights_a: np.ndarray, keys_b: np.ndarray, weights_b: np.ndarray) -> float:
+    """Sum of the smaller weights; keys are distinct within each side."""
+    _, at_a, at_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    return float(np.minimum(weights_a[at_a], weights_b[at_b]).sum())
+
+
 def weighted_jaccard(keys_a: np.ndarray, weights_a: np.ndarray, keys_b: np.ndarray, weights_b: np.ndarray) -> float:
     """Sum of the smaller weights over the sum of the larger ones; keys are distinct within each side."""
-    _, at_a, at_b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
-    common = float(np.minimum(weights_a[at_a], weights_b[at_b]).sum())
+    common = common_weight(keys_a, weights_a, keys_b, weights_b)
     total = float(weights_a.sum() + weights_b.sum()) - common
     return common / total if total else 0.0

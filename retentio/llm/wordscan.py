@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_CHARS = 1 << 18
 #: Code points from here on (rare ideographs, private use) count as letters without case.
@@ -71,6 +72,13 @@ class Words:
         return len(self.bounds) - 1
 
 
+def short_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts at a time become Python strings."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def scan(texts: list[str | None], block_chars: int = BLOCK_CHARS) -> Iterator[Words]:
     """Blocks of whole texts in order; a text longer than a block has one to itself.  Null counts as empty."""
     texts = [t or "" for t in texts]

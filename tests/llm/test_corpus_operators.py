@@ -99,6 +99,28 @@ def test_pairs_are_found_within_a_family_of_similar_texts(spark):
     assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {i: i // 2 * 2 for i in range(80)}
 
 
+def test_a_family_of_edited_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Every text has six edits, each shared with one other text, so no two are near copies, though they share buckets."""
+    base, n = sentence(1, 240).split(), 92
+    texts = [list(base) for _ in range(n)]
+    for i in range(n):
+        for apart in (1, 2, 3):
+            for text in (texts[i], texts[(i + apart) % n]):
+                text[5 + 5 * ((11 * i + 5 * apart) % 46)] = f"new{i}x{apart}"
+    texts = [" ".join(words) for words in texts]
+    compared, verified = [], near_duplicates._verified
+
+    def count(texts, pairs, *rest):
+        compared.append(pairs.count())
+        return verified(texts, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", count)
+    found = near_duplicates.near_duplicate_classes(table(spark, [(i, t, "en", "a") for i, t in enumerate(texts)]))
+    assert found.select("class_id").distinct().count() == n
+    assert max(plain_similarity(texts[i], texts[j]) for i in range(n) for j in range(i)) < 0.79
+    assert len(compared) == 2 and compared[1] <= 3 * n
+
+
 def test_leaks_are_found_also_with_other_values(spark):
     item = "Every week the farmer Anna sells 12 kg of apples to Bert , and Anna keeps 3 kg of pears for the winter market"
     changed = item.replace("Anna", "Olga").replace("12", "40").replace("Bert", "Ivan")

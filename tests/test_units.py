@@ -203,6 +203,16 @@ def test_knn_mutual_information_matches_brute_force(spark):
     assert got == pytest.approx(want, abs=1e-9)
 
 
+def test_knn_mutual_information_does_not_depend_on_chunks(spark):
+    rng = np.random.default_rng(12)
+    y = (rng.random(400) < 0.1).astype(int)
+    values = {"ties": np.round(rng.normal(size=400) + y, 1), "gap": rng.normal(size=400) + 50 * rng.integers(0, 2, 400)}
+    rows = [(f, f"id{i}", int(y[i]), float(x[i])) for f, x in values.items() for i in range(400)]
+    long = spark.createDataFrame(rows, "feature string, id string, y int, x double")
+    whole, chunks = ({r["feature"]: r["mi_nats"] for r in information.knn_mi(long, chunk_rows=n).collect()} for n in (1000, 30))
+    assert len(whole) == 2 and chunks == pytest.approx(whole, abs=1e-12)
+
+
 def test_ks_exact_p_matches_path_enumeration():
     def brute(n, m, d):
         h = round(d * n * m)
